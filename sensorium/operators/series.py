@@ -112,7 +112,8 @@ def lead_targets_long(df: DataFrame, horizons: int = 48, value: str = "value", k
                                F.lead(order, h).over(w).alias("target_time"))
                       for h in range(1, horizons + 1)])
     keys = [key] if isinstance(key, str) else list(key)
-    out = df.select(*keys, order, F.explode(leads).alias("t"))
+    out = df.select(*keys, order, leads.alias("_leads")).select(
+        *keys, order, F.explode("_leads").alias("t"))
     return (out.where(F.col("t.target_time").isNotNull())
                .select(*keys, order, F.col("t.horizon").alias("horizon"),
                        F.col("t.target").alias("target"),

@@ -58,22 +58,26 @@ def duckdb_rows(base: str, sql: str):
     return cols, cur.fetchall()
 
 
-def _norm(v):
+def _norm(v, digits=None):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.9g}")
+        if digits is None:
+            return v
+        return round(v, digits) if abs(v) < 1e6 else float(f"{v:.{digits + 3}g}")
     if isinstance(v, datetime):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     return v
 
 
 def normalize(rows):
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    """Rows with comparable values, ordered by a key that ignores float noise."""
+    rows = [tuple(_norm(x) for x in r) for r in rows]
+    return sorted(rows, key=lambda r: repr(tuple(_norm(x, 4) for x in r)))
 
 
 def assert_same_rows(df, base, sql, float_tol=1e-6):
@@ -88,5 +92,10 @@ def assert_same_rows(df, base, sql, float_tol=1e-6):
         for a, b in zip(g, e):
             if isinstance(a, float) and isinstance(b, float):
                 assert math.isclose(a, b, rel_tol=float_tol, abs_tol=float_tol), (g, e)
+            elif isinstance(a, tuple) and isinstance(b, tuple):
+                assert len(a) == len(b) and all(
+                    math.isclose(x, y, rel_tol=float_tol, abs_tol=float_tol)
+                    if isinstance(x, float) and isinstance(y, float) else x == y
+                    for x, y in zip(a, b)), (g, e)
             else:
                 assert a == b, (g, e)
