@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from sensorium.functions.timeutil import ts_lit
 
-ONE_HOUR = F.expr("INTERVAL 1 HOUR")
+
+def _one_hour() -> Column:
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def localize(local: Column, zone: Column, occurrence: Column) -> Column:
@@ -24,7 +26,7 @@ def localize(local: Column, zone: Column, occurrence: Column) -> Column:
     """
     u = F.to_utc_timestamp(local, zone)
     exists = F.from_utc_timestamp(u, zone) == local
-    later = u + ONE_HOUR
+    later = u + _one_hour()
     later_is_same_local = F.from_utc_timestamp(later, zone) == local
     return (F.when(~exists, F.date_trunc("hour", u))
              .when((occurrence > 1) & later_is_same_local, later)
@@ -109,7 +111,7 @@ def solar_features(sites: DataFrame, start: str | datetime, end: str | datetime,
 
     Hours are generated per site row (a generator, not a join).
     """
-    hours = F.explode(F.sequence(ts_lit(start), ts_lit(end) - ONE_HOUR, ONE_HOUR))
+    hours = F.explode(F.sequence(ts_lit(start), ts_lit(end) - _one_hour(), _one_hour()))
     s = sites.select(key, "latitude", "longitude", hours.alias("time_bucket"))
     el, az = solar_position(F.col("time_bucket"), F.col("latitude"), F.col("longitude"))
     return s.select(key, "time_bucket", F.sin(_rad(el)).alias("solar_elevation"),
