@@ -92,11 +92,12 @@ DIFF_STEPS = (1, 3, 6, 12, 24)
 
 
 def add_diffs(df: DataFrame, steps=DIFF_STEPS, value: str = "value", key=KEY,
-              order=TIME) -> DataFrame:
-    """``value_diff_k = v[t-1] - v[t-1-k]``, NULL when either row is absent."""
+              order=TIME, prefix: str | None = None) -> DataFrame:
+    """``<prefix>_diff_k = v[t-1] - v[t-1-k]``, NULL when either row is absent."""
     w = series_window(key, order)
     prev = F.lag(value, 1).over(w)
-    return df.select("*", *[(prev - F.lag(value, 1 + k).over(w)).alias(f"{value}_diff_{k}")
+    prefix = prefix or value
+    return df.select("*", *[(prev - F.lag(value, 1 + k).over(w)).alias(f"{prefix}_diff_{k}")
                             for k in steps])
 
 
