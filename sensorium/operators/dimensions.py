@@ -122,3 +122,20 @@ def apply_patch(current: DataFrame, patches: DataFrame, key: str,
         else:
             out.append(F.col(c))
     return j.select(*out)
+
+
+def changed_fields(before: DataFrame, after: DataFrame, key: str, entity: str) -> DataFrame:
+    """Long audit of a patch: ``(entity, row_key, field, old_value, new_value)`` per changed field.
+
+    Values are compared NULL-safely and rendered as text.
+    """
+    fields = [c for c in before.columns if c != key]
+    j = before.alias("b").join(after.alias("a"), key)
+    pairs = F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"b.{c}").cast("string").alias("old_value"),
+                               F.col(f"a.{c}").cast("string").alias("new_value"),
+                               (~F.col(f"b.{c}").eqNullSafe(F.col(f"a.{c}"))).alias("changed"))
+                      for c in fields])
+    e = j.select(F.col(key).cast("string").alias("row_key"), F.explode(pairs).alias("p"))
+    return e.where("p.changed").select(F.lit(entity).alias("entity"), "row_key",
+                                       F.col("p.field").alias("field"), F.col("p.old_value").alias("old_value"),
+                                       F.col("p.new_value").alias("new_value"))
