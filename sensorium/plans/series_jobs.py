@@ -107,7 +107,7 @@ def latest_measurements(spark: SparkSession, base: str, limit: int = 1000,
                         skip: int = 0) -> DataFrame:
     """Each sensor's newest stored readings (one page), newest first, with their rank."""
     t = tables(spark, base)
-    rows = newest_per_sensor(t.measurements.distinct(), skip + limit)
+    rows = newest_per_sensor(t.measurements, skip + limit)
     return (rows.where(F.col("rank") > skip)
                 .select("sensor_id", (F.col("rank") - skip).cast("int").alias("rank"),
                         "id", "value", R.TS))
