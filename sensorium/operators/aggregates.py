@@ -87,29 +87,28 @@ def histogram(series: DataFrame, bins: int = 30, value: str = "value",
     """Equal-width histogram between each series' min and max, all bins present.
 
     The maximum falls into the last bin. A constant series gives one bin with
-    ``lower = upper = min``.
+    ``lower = upper = min``. Bounds come from window aggregates and counts
+    from one grouping on the same key, so the series is shuffled once; each
+    series' counts are gathered into a map of at most ``bins`` entries.
     """
-    bounds = series.groupBy(key).agg(F.min(value).alias("lo"), F.max(value).alias("hi"),
-                                     F.count(value).alias("n"))
-    width = (F.col("hi") - F.col("lo")) / bins
+    w = Window.partitionBy(key)
     v = F.col(value)
-    binned = (series.join(bounds, key)
-              .where(F.col("hi") > F.col("lo"))
-              .withColumn("bin", F.least(F.floor((v - F.col("lo")) / width).cast("int") + 1,
-                                         F.lit(bins)))
-              .groupBy(key, "bin").agg(F.count(F.lit(1)).alias("cnt")))
-    spread = bounds.where(F.col("hi") > F.col("lo"))
-    all_bins = spread.select(key, "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    w = (F.col("hi") - F.col("lo")) / bins
-    full = (all_bins.join(binned, [key, "bin"], "left")
-            .select(key, F.col("bin").cast("int").alias("bin"),
-                    (F.col("lo") + (F.col("bin") - 1) * w).alias("lower"),
-                    (F.col("lo") + F.col("bin") * w).alias("upper"),
-                    F.coalesce("cnt", F.lit(0)).cast("long").alias("count")))
-    const = (bounds.where(F.col("hi") == F.col("lo"))
-             .select(key, F.lit(1).alias("bin"), F.col("lo").alias("lower"),
-                     F.col("lo").alias("upper"), F.col("n").cast("long").alias("count")))
-    return full.unionByName(const)
+    d = series.where(v.isNotNull()).select(key, value, F.min(v).over(w).alias("lo"),
+                                           F.max(v).over(w).alias("hi"))
+    width = (F.col("hi") - F.col("lo")) / bins
+    b = F.when(F.col("hi") > F.col("lo"),
+               F.least(F.floor((v - F.col("lo")) / width).cast("int") + 1, F.lit(bins))).otherwise(1)
+    counts = d.groupBy(key, "lo", "hi", b.alias("bin")).agg(F.count(F.lit(1)).alias("cnt"))
+    per = counts.groupBy(key, "lo", "hi").agg(
+        F.map_from_entries(F.collect_list(F.struct("bin", "cnt"))).alias("_m"))
+    n_bins = F.when(F.col("hi") > F.col("lo"), F.lit(bins)).otherwise(F.lit(1))
+    e = per.select(key, "lo", "hi", "_m", F.explode(F.sequence(F.lit(1), n_bins)).alias("bin"))
+    bw = (F.col("hi") - F.col("lo")) / bins
+    const = F.col("hi") == F.col("lo")
+    return e.select(key, F.col("bin").cast("int").alias("bin"),
+                    F.when(const, F.col("lo")).otherwise(F.col("lo") + (F.col("bin") - 1) * bw).alias("lower"),
+                    F.when(const, F.col("hi")).otherwise(F.col("lo") + F.col("bin") * bw).alias("upper"),
+                    F.coalesce(F.element_at("_m", F.col("bin")), F.lit(0)).cast("long").alias("count"))
 
 
 def seasonal_group(ts_col, span_days: float):

@@ -14,6 +14,7 @@ from sensorium.operators import ingest as Ig
 from sensorium.plans.common import AS_OF, tables
 from sensorium.sources import payloads as P
 from sensorium.sources import sinks
+from sensorium.session import checkpoint_dir
 from sensorium.sources.tables import SCHEMAS
 
 INITIAL_FETCH_DAYS = 365
@@ -116,8 +117,7 @@ def stored_readings(spark: SparkSession, base: str, store: str | None) -> DataFr
     t = tables(spark, base)
     m = t.measurements
     if store:
-        from sensorium.sources.tables import SCHEMAS as _S
-        cols = [f.name for f in _S["measurements"].fields]
+        cols = [f.name for f in SCHEMAS["measurements"].fields]
         try:
             extra = spark.read.parquet(f"{store.rstrip('/')}/measurements").select(*cols)
             m = m.unionByName(extra)
@@ -136,12 +136,19 @@ def run_reading_ingest(spark: SparkSession, base: str, store: str) -> dict[str,
     appends nothing, because appended readings count as stored.
     """
     t = tables(spark, base)
-    payloads = _ingestable(t.reading_payloads)
-    records = P.clean_reading_records(P.scan_reading_payloads(t.reading_payloads))
+    checkpoint_dir(spark)
+    # Bodies are parsed once: the cleaned records feed the append, the
+    # quarantine and the report.
+    records = (P.clean_reading_records(P.scan_reading_payloads(t.reading_payloads))
+               .join(t.reading_payloads.select("payload_id", "http_status"), "payload_id")
+               .checkpoint())
+    accepted = (records.where(F.col("reason").isNull() & (F.col("http_status") == 200))
+                .select("sensor_id", "value", "measurement_timestamp"))
     stored = stored_readings(spark, base, store)
-    fresh = Ig.new_readings(_accepted(payloads), stored)
+    fresh = Ig.new_readings(accepted, stored)
     sinks.append_readings(fresh, f"{store}/measurements")
-    rejects = records.where(F.col("reason").isNotNull()).withColumn("loaded_at", F.current_timestamp())
+    rejects = (records.where(F.col("reason").isNotNull()).drop("http_status")
+               .withColumn("loaded_at", F.current_timestamp()))
     rejects.write.mode("append").parquet(f"{store}/quarantine")
     chunk_report_of(t.reading_payloads).withColumn("loaded_at", F.current_timestamp()) \
         .write.mode("append").parquet(f"{store}/chunk_reports")

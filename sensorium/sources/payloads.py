@@ -60,13 +60,15 @@ def _trimmed(text: Column) -> Column:
 
 
 def looks_like_array(text: Column) -> Column:
-    t = _trimmed(text)
-    return t.startswith("[") & t.endswith("]")
+    """Whether text starts with ``[`` and ends with ``]`` (surrounding blanks allowed).
+
+    Anchored patterns only look at the ends of a body, which can be megabytes long.
+    """
+    return text.rlike(r"^\s*\[") & text.rlike(r"\]\s*$")
 
 
 def looks_like_object(text: Column) -> Column:
-    t = _trimmed(text)
-    return t.startswith("{") & t.endswith("}")
+    return text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
 
 
 # ---------------------------------------------------------------- readings
