@@ -42,7 +42,7 @@ def search(spark: SparkSession, folded: DataFrame, n_splits: int = 3, trees=TREE
     """Grid search per horizon with time-ordered folds; refit and save the chosen model.
 
     ``folded`` holds ``sensor_id, horizon, fold, role, label, features`` (see
-    :func:`sensorium.operators.training.assign_folds`). Returns one row per
+    :func:`sensorium.operators.training.explode_folds`). Returns one row per
     ``(sensor_id, horizon)``: the chosen tree count, learning rate and depth
     (lowest mean fold MAE, ties to the earlier candidate) and the sensor's mean
     fold MAE under that candidate.

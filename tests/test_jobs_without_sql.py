@@ -88,3 +88,28 @@ def test_forecast_is_the_linear_model_at_the_origin(spark, sf01):
         expect = row["intercept"] + float(np.dot(row["coefficients"], x))
         got = fc[(fc.sensor_id == s) & (fc.type == "predicted")].sort_values("timestamp").iloc[0]["value"]
         assert math.isclose(got, expect, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_halving_rounds_grow_rows_and_shrink_candidates(spark, sf001):
+    h = model_jobs.halving_search(spark, sf001).toPandas()
+    assert len(h) > 0
+    for (_, _), g in h.groupby(["sensor_id", "horizon"]):
+        rounds = sorted(g["round"].unique())
+        assert rounds[0] == 0 and len(g[g["round"] == 0]) == 5
+        rows = [g[g["round"] == r].rows_used.iloc[0] for r in rounds]
+        cands = [len(g[g["round"] == r]) for r in rounds]
+        assert rows == sorted(rows) and len(set(rows)) == len(rows)
+        assert cands == sorted(cands, reverse=True) and len(set(cands)) == len(cands)
+        for r in rounds[1:]:
+            prev = g[g["round"] == r - 1].sort_values(["mean_fold_mae", "candidate"])
+            keep = max(1, math.ceil(len(prev) / 3))
+            assert set(g[g["round"] == r].candidate) == set(prev.candidate.iloc[:keep])
+
+
+def test_grid_search_choice_and_cv_laws(spark, sf001):
+    g = model_jobs.grid_search(spark, sf001).toPandas()
+    for (_, _), grp in g.groupby(["sensor_id", "horizon"]):
+        best = grp.sort_values(["mean_fold_mae", "candidate"]).iloc[0]
+        assert grp[grp.chosen].candidate.tolist() == [best.candidate]
+    cv = model_jobs.cv_metrics(spark, sf001).toPandas()
+    assert len(cv) > 0 and (cv.cv_rmse >= cv.cv_mae - 1e-12).all()
