@@ -20,9 +20,9 @@ from sensorium.sources.tables import SCHEMAS
 READING_COLUMNS = [f.name for f in SCHEMAS["measurements"].fields]
 
 
-def _appended(spark: SparkSession, path: str) -> DataFrame | None:
+def _appended(spark: SparkSession, path: str, with_date: bool = False) -> DataFrame | None:
     try:
-        return spark.read.parquet(path).select(*READING_COLUMNS)
+        return spark.read.parquet(path).select(*READING_COLUMNS, *(["date"] if with_date else []))
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
@@ -38,11 +38,11 @@ def batch_loader(stored: DataFrame, out: str, quarantine: str):
         try:
             accepted = records.where(F.col("reason").isNull()).select(
                 "sensor_id", "value", "measurement_timestamp")
-            known = stored.select(*READING_COLUMNS)
-            earlier = _appended(spark, out)
+            fresh = new_readings(accepted, stored)
+            earlier = _appended(spark, out, with_date=True)
             if earlier is not None:
-                known = known.unionByName(earlier)
-            fresh = new_readings(accepted, known)
+                fresh = fresh.join(new_readings(accepted, earlier).select("sensor_id", "measurement_timestamp"),
+                                   ["sensor_id", "measurement_timestamp"], "left_semi")
             (fresh.withColumn("date", F.to_date("measurement_timestamp"))
                   .write.mode("append").partitionBy("date").parquet(out))
             (records.where(F.col("reason").isNotNull())
