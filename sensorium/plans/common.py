@@ -22,10 +22,10 @@ def tables(spark: SparkSession, base: str) -> Tables:
     return Tables(spark, base)
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The DuckDB statement that states what the job of that name returns."""
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
