@@ -5,15 +5,15 @@ upstream error value -999 is an ordinary number). Readings re-fetched or
 replayed under a new id repeat a ``(sensor_id, measurement_timestamp)`` pair;
 each pair counts once, with its lowest value.
 
-Bucketing is the heart of every series query, so it is planned carefully: the
-raw readings are shuffled **once**, hash-partitioned on
-``(sensor_id, time_bucket)``. Copies of a reading always fall into the same
-bucket, so the deduplication and the bucket aggregate both run inside that one
-partitioning without a second exchange. Partitioning on the bucket as well as
-the sensor keeps a sensor that holds a large share of all readings spread over
-many tasks. Everything downstream works on the aggregated series, whose length
-per sensor is bounded by the number of buckets in the time range, not by the
-number of readings.
+Bucketing is the heart of every series query, so it is planned for skew. The
+lowest value per ``(sensor_id, bucket, instant)`` is taken with a map-side
+partial aggregate, so replayed copies of a reading collapse before any
+shuffle, and the shuffle key includes the instant, so even a sensor-hour
+holding a large share of all readings spreads over many tasks. The bucket
+statistics are then combined from partial aggregates, so the second shuffle
+moves at most one row per task, sensor and bucket. Everything downstream
+works on the aggregated series, whose length per sensor is bounded by the
+number of buckets in the time range, not by the number of readings.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorium.functions.timeutil import Interval, hour_floor, ts_lit
+from sensorium.functions.timeutil import Interval, ts_lit
 
 TS = "measurement_timestamp"
 HOUR = Interval(micros=3_600_000_000)
@@ -71,8 +71,6 @@ def bucket_stats(measurements: DataFrame, interval: Interval = HOUR, start=None,
         for name, expr in extra_keys.items():
             r = r.withColumn(name, expr).where(F.col(name).isNotNull())
         keys = ["sensor_id", *extra_keys.keys(), "time_bucket"]
-    # One exchange for both aggregates below (see module docstring).
-    r = r.repartition(*[F.col(k) for k in keys])
     dedup = r.groupBy(*keys, TS).agg(F.min("value").alias("value"))
     return dedup.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("count"),
@@ -90,7 +88,9 @@ def hourly_series(measurements: DataFrame, start=None, end=None) -> DataFrame:
 
 
 def dedup_readings(measurements: DataFrame, start=None, end=None) -> DataFrame:
-    """Valid readings with one row per ``(sensor_id, measurement_timestamp)``, lowest value."""
-    r = valid_readings(measurements, start, end).withColumn("_h", hour_floor(F.col(TS)))
-    r = r.repartition("sensor_id", "_h")
-    return r.groupBy("sensor_id", "_h", TS).agg(F.min("value").alias("value")).drop("_h")
+    """Valid readings with one row per ``(sensor_id, measurement_timestamp)``, lowest value.
+
+    The minimum is pre-aggregated map-side, so replayed copies collapse before the shuffle.
+    """
+    r = valid_readings(measurements, start, end)
+    return r.groupBy("sensor_id", TS).agg(F.min("value").alias("value"))

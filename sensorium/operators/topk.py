@@ -9,6 +9,7 @@ busy sensor into one task. Instead the rank is split in two parts:
 
 Only hours whose newer-hours count is below the page end are kept before the
 second window, so the raw data is sorted only where it can reach the page.
+Identical stored rows are removed first with a map-side partial aggregate.
 """
 
 from __future__ import annotations
@@ -27,11 +28,11 @@ def newest_per_sensor(measurements: DataFrame, n: int, dedupe: bool = True) -> D
     Returns the reading columns plus ``rank`` (bigint). With ``dedupe`` identical
     stored rows count once.
     """
-    r = (measurements.select("id", "sensor_id", "value", TS)
-         .withColumn("_h", hour_floor(F.col(TS)))
-         .repartition("sensor_id", "_h"))
+    r = measurements.select("id", "sensor_id", "value", TS)
     if dedupe:
-        r = r.dropDuplicates(["sensor_id", "_h", "id", "value", TS])
+        # A map-side partial aggregate collapses copies before the shuffle.
+        r = r.dropDuplicates(["sensor_id", "id", "value", TS])
+    r = r.withColumn("_h", hour_floor(F.col(TS)))
     hours = r.groupBy("sensor_id", "_h").agg(F.count(F.lit(1)).alias("_c"))
     newer_w = (Window.partitionBy("sensor_id").orderBy(F.col("_h").desc())
                .rowsBetween(Window.unboundedPreceding, -1))

@@ -32,8 +32,13 @@ def test_time_range_reaches_the_scan(spark, sf001):
     assert "ReadSchema: struct<sensor_id:string,value:double,measurement_timestamp:timestamp>" in scan[0]
 
 
-def test_raw_readings_are_shuffled_once_before_bucketing(spark, sf001):
+def test_copies_collapse_before_the_shuffle(spark, sf001):
+    """Lowest value per reading is pre-aggregated map-side; the bucket statistics shuffle
+    partial aggregates; the window shuffles only the bucketed series."""
     p = plan(series_jobs.sensor_aggregate(spark, sf001))
-    raw = [line for line in p.splitlines() if "Exchange hashpartitioning(sensor_id" in line]
-    assert len(raw) == 2  # raw readings by (sensor, hour), then the small hourly series by sensor
-    assert "time_bucket" in raw[1] or "time_bucket" in raw[0]
+    lines = p.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(sensor_id" in line]
+    assert len(exchanges) == 3
+    raw = exchanges[-1]
+    assert "measurement_timestamp" in lines[raw]
+    assert "partial_min" in lines[raw + 1]
