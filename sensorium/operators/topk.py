@@ -41,5 +41,8 @@ def newest_per_sensor(measurements: DataFrame, n: int, dedupe: bool = True) -> D
     kept = r.join(hours, ["sensor_id", "_h"])
     in_hour = Window.partitionBy("sensor_id", "_h").orderBy(
         F.col(TS).desc(), F.col("id").desc(), F.col("value").desc_nulls_last())
-    ranked = kept.withColumn("rank", F.col("_newer") + F.row_number().over(in_hour))
-    return ranked.where(F.col("rank") <= n).drop("_h", "_newer")
+    # The constant bound on the in-hour row number lets Spark trim each hour to
+    # its newest n rows per task before the shuffle (a window group limit).
+    ranked = (kept.withColumn("_rn", F.row_number().over(in_hour)).where(F.col("_rn") <= n)
+              .withColumn("rank", F.col("_newer") + F.col("_rn")))
+    return ranked.where(F.col("rank") <= n).drop("_h", "_newer", "_rn")
