@@ -38,8 +38,8 @@ def range_statistics(measurements: DataFrame, sensors: DataFrame, start, end) ->
     """Per known sensor: count, mean, min, max and sample deviation of valid readings.
 
     A sensor without readings in the range keeps a row with count 0 and NULL
-    statistics. Readings are deduplicated inside the hourly partitioning and
-    the per-sensor statistics are combined from hourly partial sums, so no task
+    statistics. Reading copies collapse in a map-side pre-aggregate and the
+    per-sensor statistics are combined from partial aggregates, so no task
     ever holds all readings of one sensor.
     """
     d = R.dedup_readings(measurements, start, end)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorium.functions.timeutil import instant, parse_interval
 from sensorium.operators import readings as R
@@ -36,9 +36,9 @@ def smoothed_series(measurements: DataFrame, start, end, interval: str = "1h",
 
     The interval text must be digits followed by one of ``s, m, h, d, w``.
     """
-    width = parse_interval(interval, short_units="smhdw")
-    if not interval.strip()[-1:] in "smhdw" or not interval.strip()[:-1].isdigit():
+    if not isinstance(interval, str) or not re.fullmatch(r"[0-9]+[smhdw]", interval):
         raise ValueError(f"interval must be digits followed by s, m, h, d or w: {interval!r}")
+    width = parse_interval(interval, short_units="smhdw")
     b = R.bucket_stats(measurements, width, start, end)
     return S.smooth_centered(b, smoothing, value="mean", out="smoothed_value").select(
         "sensor_id", "time_bucket", "smoothed_value")
