@@ -113,3 +113,77 @@ def test_grid_search_choice_and_cv_laws(spark, sf001):
         assert grp[grp.chosen].candidate.tolist() == [best.candidate]
     cv = model_jobs.cv_metrics(spark, sf001).toPandas()
     assert len(cv) > 0 and (cv.cv_rmse >= cv.cv_mae - 1e-12).all()
+
+
+def test_reading_ingest_matches_duckdb_apart_from_ids(spark, sf01):
+    """The appended readings equal a DuckDB statement built from the cleaning statement;
+    ids are hash-derived, so they are checked for range and uniqueness instead."""
+    from conftest import duckdb_rows
+    from sensorium.operators.ingest import ID_BASE
+    from sensorium.plans import ingest_jobs
+    from sensorium.plans.common import expected_sql
+    clean = expected_sql("measurement_clean")
+    cte = clean[clean.index("WITH e AS"):clean.index("\nSELECT payload_id, position, sensor_id, measurement_timestamp,")]
+    cte = cte.replace("FROM reading_payloads WHERE body IS NOT NULL",
+                      "FROM reading_payloads WHERE body IS NOT NULL AND http_status = 200")
+    sql = cte + """
+    SELECT sensor_id, measurement_timestamp, min(value) AS value FROM c
+    WHERE measurement_timestamp IS NOT NULL AND value IS NOT NULL
+      AND (sensor_id, measurement_timestamp) NOT IN (
+          SELECT (sensor_id, measurement_timestamp AT TIME ZONE 'UTC') FROM measurements)
+    GROUP BY 1, 2"""
+    _, expected = duckdb_rows(sf01, sql)
+    got = ingest_jobs.reading_ingest(spark, sf01).collect()
+    assert sorted((r["sensor_id"], r["measurement_timestamp"], r["value"]) for r in got) == sorted(
+        (s, t.replace(tzinfo=None) if t.tzinfo else t, v) for s, t, v in expected)
+    ids = [r["id"] for r in got]
+    assert len(set(ids)) == len(ids) and min(ids) >= ID_BASE
+
+
+def test_exogenous_join_is_a_left_join_on_station_and_hour(spark, sf01):
+    from sensorium.plans import feature_jobs, weather_jobs
+    got = weather_jobs.exogenous_join(spark, sf01).toPandas()
+    series = feature_jobs.training_series(spark, sf01).toPandas()
+    sensors = tables(spark, sf01).sensors.select("sensor_id", "box_id").toPandas()
+    weather = weather_jobs.weather_load(spark, sf01).toPandas()
+    expect = series.merge(sensors, on="sensor_id", how="left").merge(
+        weather, on=["box_id", "time_bucket"], how="left")
+    assert len(got) == len(series) == len(expect)
+    a = got.sort_values(["sensor_id", "time_bucket"]).reset_index(drop=True)
+    b = expect.sort_values(["sensor_id", "time_bucket"]).reset_index(drop=True)
+    for c in ["weather_humidity", "weather_cloud_cover", "weather_wind_speed", "weather_radiation_ghi"]:
+        assert np.allclose(a[c].astype(float), b[c].astype(float), equal_nan=True)
+    assert a["weather_humidity"].notna().any()
+
+
+def test_local_time_matches_zoneinfo(spark, sf01):
+    from zoneinfo import ZoneInfo
+    from sensorium.plans import weather_jobs
+    got = weather_jobs.to_local_time(spark, sf01).collect()
+    t = tables(spark, sf01)
+    zone = {r["sensor_id"]: r["timezone"] for r in
+            t.sensors.join(t.sites, "box_id").select("sensor_id", "timezone").collect()}
+    from datetime import timezone as tz
+    for r in got[:5000]:
+        z = zone.get(r["sensor_id"])
+        if z is None:
+            assert r["local_time"] is None
+            continue
+        expect = r["time_bucket"].replace(tzinfo=tz.utc).astimezone(ZoneInfo(z)).replace(tzinfo=None)
+        assert r["local_time"] == expect
+
+
+def test_serving_matrix_has_no_gaps_in_required_features(spark, sf01):
+    t = tables(spark, sf01)
+    sited = t.sensors.join(t.sites, "box_id").select("sensor_id")
+    m = model_jobs.serving_matrix(spark, sf01).join(sited, "sensor_id", "left_semi")
+    # A series of one row has nothing to impute its lags from.
+    m = m.join(m.groupBy("sensor_id").count().where("count > 1"), "sensor_id", "left_semi")
+    nulls = m.select([F.sum(F.col(c).isNull().cast("int")).alias(c) for c in Fe.REQUIRED_FEATURES]).first()
+    assert all(v == 0 for v in nulls), {k: v for k, v in nulls.asDict().items() if v}
+    # On each sensor's grid the value lag is the previous row's (filled) value.
+    f = model_jobs.serving_features(t).toPandas().sort_values(["sensor_id", "time_bucket"])
+    for _, g in f.groupby("sensor_id"):
+        lag = g["value_f"].shift(1)
+        ok = lag.notna()
+        assert np.allclose(g.loc[ok, "value_lag_1"], lag[ok])
