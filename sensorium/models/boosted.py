@@ -91,7 +91,7 @@ def search(spark: SparkSession, folded: DataFrame, n_splits: int = 3, trees=TREE
         final = _fit(part.where(F.col("fold") == final_fold), c["num_trees"], c["learning_rate"],
                      c["max_depth"])
         if model_root:
-            final.write().overwrite().save(f"{model_root.rstrip('/')}/horizon={h}")
+            final.write().save(f"{model_root.rstrip('/')}/horizon={h}")
         maes = per_fold[0]
         for extra in per_fold[1:]:
             maes = maes.unionByName(extra)

@@ -137,7 +137,9 @@ def test_rollup_refresh_rewrites_only_touched_partitions(spark, sf001, scratch):
     store = os.path.join(scratch, "store")
     path = rollup_jobs.run_rollup_refresh(spark, sf001, store)
     full = rollup_jobs.rollup_refresh(spark, sf001)
-    got = spark.read.parquet(path).select(*full.columns)
+    got = rollup_jobs.read_rollups(spark, path).select(*full.columns)
+    versions = spark.read.parquet(path).groupBy("version").count().collect()
+    assert {r["version"] for r in versions} == {0, 1}
     assert got.count() == full.count()
     joined = got.alias("g").join(full.alias("f"), ["rollup", "bucket", "sensor_id"])
     assert joined.where(F.abs(F.col("g.average_value") - F.col("f.average_value")) > 1e-9).count() == 0
