@@ -65,3 +65,21 @@ def test_csv_exports_have_headers_and_iso_times(spark, sf001, store):
     assert len(folders) == export_jobs.export_series_csv(spark, sf001).select("sensor_id").distinct().count()
     with pytest.raises(ValueError):
         export_jobs.smoothed_series(read_table(spark, sf001, "measurements"), None, None, "1 hour")
+
+
+def test_model_store_rejects_a_missing_set(spark, store):
+    with pytest.raises(FileNotFoundError):
+        model_jobs.load_models(spark, os.path.join(store, "no-models-here"))
+
+
+def test_forecast_keeps_rows_for_missing_models(spark, sf001):
+    """Only horizon 1 is stored: every other horizon still gets a (NULL) forecast row."""
+    t = model_jobs.tables(spark, sf001)
+    models = model_jobs.train_ridge(spark, sf001).where("horizon = 1").select(
+        "sensor_id", "horizon", "intercept", "coefficients",
+        F.array_repeat(F.lit(0.0), len(model_jobs.Fe.FEATURES)).alias("feature_means"))
+    fc = model_jobs.forecast_from_models(t, models).where("type = 'predicted'").toPandas()
+    assert len(fc) > 0
+    per = fc.groupby("sensor_id")
+    assert per.size().eq(48).all()
+    assert per.value.apply(lambda v: v.notna().sum()).le(1).all()
