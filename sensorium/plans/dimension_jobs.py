@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorium.operators import dimensions as Dm
 from sensorium.operators import readings as R
 from sensorium.plans.common import tables
+from sensorium.sources import sinks
 from sensorium.sources.tables import SCHEMAS
 
 STATION_COLUMNS = [f.name for f in SCHEMAS["stations"].fields]
@@ -54,3 +55,9 @@ def integrity_check(spark: SparkSession, base: str) -> DataFrame:
     """All key, reference, not-null and length violations of stations, sensors and readings."""
     t = tables(spark, base)
     return Dm.integrity_violations(t.stations, t.sensors, t.measurements)
+
+
+def run_integrity_check(spark: SparkSession, base: str, out: str) -> str:
+    """Write the violation list as a data-quality table (a new snapshot under ``out``)."""
+    v = integrity_check(spark, base).withColumn("checked_at", F.current_timestamp())
+    return sinks.write_snapshot(v, out)

@@ -19,6 +19,7 @@ from sensorium.operators.joins import readings_in_windows
 from sensorium.operators.registry import registry_status as registry_status_op
 from sensorium.operators.registry import training_summary, upsert_registry
 from sensorium.plans.common import AS_OF, tables
+from sensorium.sources import sinks
 
 REGISTRY_COLUMNS = ["sensor_id", "forecast_horizon_hours", "model_name", "model_path", "version_id",
                     "last_trained_at", "training_duration_seconds", "val_mae", "val_rmse",
@@ -213,3 +214,8 @@ def history_forecast_union(spark: SparkSession, base: str, days: int = BACKTEST_
                     Ev.target_time(F.col("issued_at"), F.col("horizon_hours")).alias("timestamp"),
                     F.col("predicted_value").alias("value"), F.lit("predicted").alias("type")))
     return hist.unionByName(pred)
+
+
+def run_registry_upsert(spark: SparkSession, base: str, out: str) -> str:
+    """Write the upserted registry as a new snapshot under ``out``."""
+    return sinks.write_snapshot(registry_upsert(spark, base), out)

@@ -10,6 +10,7 @@ from sensorium.operators import weather as Wt
 from sensorium.plans.common import YEAR_END, YEAR_START, tables
 from sensorium.plans.feature_jobs import training_series
 from sensorium.sources import payloads as P
+from sensorium.sources import sinks
 
 
 def weather_table(t) -> DataFrame:
@@ -68,3 +69,14 @@ def exogenous_lags(spark: SparkSession, base: str) -> DataFrame:
     j = S.add_lags(j, value="weather_cloud_cover", prefix="cloud")
     lags = [f"{p}_lag_{k}" for p in ("ghi", "cloud") for k in (1, 2, 3, 24)]
     return j.select("sensor_id", "time_bucket", "value", *lags)
+
+
+def run_weather_load(spark: SparkSession, base: str, out: str) -> str:
+    """Write the hourly weather table keyed by station and hour, partitioned by UTC date.
+
+    Failed or unparsable responses are skipped; a new snapshot is written under ``out``.
+    """
+    w = weather_table(tables(spark, base)).withColumn("date", F.to_date("time_bucket"))
+    path = sinks.snapshot_path(out)
+    w.repartition("date").write.mode("errorifexists").partitionBy("date").parquet(path)
+    return path

@@ -83,3 +83,14 @@ def test_forecast_keeps_rows_for_missing_models(spark, sf001):
     per = fc.groupby("sensor_id")
     assert per.size().eq(48).all()
     assert per.value.apply(lambda v: v.notna().sum()).le(1).all()
+
+
+def test_quality_weather_and_registry_writers(spark, sf001, store):
+    from sensorium.plans import dimension_jobs, forecast_jobs, weather_jobs
+    v = spark.read.parquet(dimension_jobs.run_integrity_check(spark, sf001, os.path.join(store, "dq")))
+    assert v.count() == dimension_jobs.integrity_check(spark, sf001).count()
+    w = spark.read.parquet(weather_jobs.run_weather_load(spark, sf001, os.path.join(store, "weather")))
+    assert w.count() == weather_jobs.weather_load(spark, sf001).count()
+    assert w.groupBy("box_id", "time_bucket").count().where("count > 1").count() == 0
+    r = spark.read.parquet(forecast_jobs.run_registry_upsert(spark, sf001, os.path.join(store, "reg")))
+    assert r.count() == forecast_jobs.registry_upsert(spark, sf001).count()
