@@ -143,3 +143,29 @@ def test_rollup_refresh_rewrites_only_touched_partitions(spark, sf001, scratch):
     assert got.count() == full.count()
     joined = got.alias("g").join(full.alias("f"), ["rollup", "bucket", "sensor_id"])
     assert joined.where(F.abs(F.col("g.average_value") - F.col("f.average_value")) > 1e-9).count() == 0
+
+
+def test_second_refresh_appends_a_version_and_keeps_the_old_files(spark, sf001, scratch):
+    from datetime import datetime
+    store = os.path.join(scratch, "store")
+    path = rollup_jobs.run_rollup_refresh(spark, sf001, store)
+    files_before = {os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")}
+    # Made-up late readings for one stored sensor, one hour in January.
+    sensor = read_table(spark, sf001, "sensors").first()["sensor_id"]
+    late = spark.createDataFrame(
+        [(1 << 62, sensor, 5.0, datetime(2024, 1, 5, 10, 15, tzinfo=timezone.utc)),
+         ((1 << 62) + 1, sensor, 7.0, datetime(2024, 1, 5, 10, 45, tzinfo=timezone.utc))],
+        SCHEMAS["measurements"])
+    rollup_jobs.run_rollup_refresh(spark, sf001, store, new_readings=late)
+    files_after = {os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")}
+    assert files_before <= files_after
+    versions = {r["version"] for r in spark.read.parquet(path).select("version").distinct().collect()}
+    assert versions == {0, 1, 2}
+    got = rollup_jobs.read_rollups(spark, path)
+    hour = got.where((F.col("rollup") == "hourly") & (F.col("sensor_id") == sensor)
+                     & (F.col("bucket") == datetime(2024, 1, 5, 10))).first()
+    base = read_table(spark, sf001, "measurements").where(
+        (F.col("sensor_id") == sensor) & (F.col("measurement_timestamp") >= datetime(2024, 1, 5, 10, tzinfo=timezone.utc))
+        & (F.col("measurement_timestamp") < datetime(2024, 1, 5, 11, tzinfo=timezone.utc))
+        & ~F.isnan("value")).count()
+    assert hour["reading_count"] >= 2 and hour["reading_count"] <= base + 2
