@@ -15,6 +15,7 @@ from sensorium.functions.timeutil import instant
 from sensorium.operators import features as Fe
 from sensorium.operators import readings as R
 from sensorium.operators import series as S
+from sensorium.operators.joins import readings_in_windows
 from sensorium.plans.common import AS_OF, tables
 
 TRAINING_WEEKS = 16
@@ -103,16 +104,16 @@ def latest_feature_row(spark: SparkSession, base: str) -> DataFrame:
 def history_lookback(spark: SparkSession, base: str, days: int = 21) -> DataFrame:
     """Non-empty hourly buckets in the closed range ``[origin - 21 days, origin]`` per sensor.
 
-    The origin is each sensor's latest forecast issue time. Readings are
-    joined to the per-sensor origins (one row per sensor) and filtered before
-    bucketing; the origin's own hour is included.
+    The origin is each sensor's latest forecast issue time. Readings join the
+    per-sensor windows on ``(sensor_id, day)`` before the exact range test, so a
+    busy sensor's readings spread over many join partitions; the origin's own
+    hour is included.
     """
     t = tables(spark, base)
-    origins = t.forecast_log.groupBy("sensor_id").agg(F.max("issued_at").alias("origin"))
-    ts = F.col(R.TS)
-    r = (R.valid_readings(t.measurements).join(origins, "sensor_id")
-         .where((ts >= F.col("origin") - F.expr(f"INTERVAL {days} DAYS"))
-                & (ts < F.date_trunc("hour", F.col("origin")) + F.expr("INTERVAL 1 HOUR"))))
+    origins = (t.forecast_log.groupBy("sensor_id").agg(F.max("issued_at").alias("origin"))
+               .withColumn("_from", F.col("origin") - F.expr(f"INTERVAL {days} DAYS"))
+               .withColumn("_to", F.date_trunc("hour", F.col("origin")) + F.expr("INTERVAL 1 HOUR")))
+    r = readings_in_windows(t.measurements, origins, "_from", "_to")
     b = R.bucket_stats(r, R.HOUR, extra_keys={"origin": F.col("origin")}, prefiltered=True)
     lo = F.col("origin") - F.expr(f"INTERVAL {days} DAYS")
     return (b.where((F.col("time_bucket") >= lo) & (F.col("time_bucket") <= F.col("origin")))
