@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -43,9 +43,9 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the cluster.
 
-    The folder named by ``spark.checkpoint.dir`` is used when it is set. Only
-    when it is unset (a local run or a test) a fresh private folder is created
-    and registered, so lineage can still be cut with ``checkpoint()``.
+    The folder named by ``spark.checkpoint.dir`` is used when it is set. When it is unset,
+    a fresh folder on Hadoop's default file system is registered, which all executors of a
+    cluster see; on a single machine that is a local folder.
     """
     configured = (spark.conf.get("spark.checkpoint.dir", None)
                   or spark.sparkContext.getConf().get("spark.checkpoint.dir", None))
@@ -55,9 +55,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    local = tempfile.mkdtemp(prefix="sensorium-ckpt-")
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    context = spark.sparkContext
+    default = context._jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(
+        context._jsc.hadoopConfiguration()).toString().rstrip("/")
+    shared = f"{default}/tmp/sensorium-checkpoints-{_token()}"
+    context.setCheckpointDir(shared)
+    return shared
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
@@ -67,5 +70,4 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 
 
 def _token() -> str:
-    import uuid
     return uuid.uuid4().hex[:12]
