@@ -14,13 +14,16 @@ they occur; an empty table gives no rows. Columns other than doc_id and text are
 
 from __future__ import annotations
 
+import base64
 import os
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +36,10 @@ CACHED_CHUNKS = 400_000
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
+# The split pattern of the byte-level vocabulary.
+PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|"
+           r"\s+(?!\S)|\s+")
+
 _LOOSE_SPACE = re.compile(r" (?:\s|$)")
 _encoders: dict[str, "Encoder"] = {}
 
@@ -46,14 +53,14 @@ class Encoder(dict):
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN,
+                                          mergeable_ranks=ranks, special_tokens={})
 
     def whole(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+        return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
         ids = self.whole(" " + chunk)
@@ -150,7 +157,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, window: int = WINDOW) -
 
     Returns per piece: doc_id, start (tokens of the document before it), length, ids (as
     little-endian unsigned 32-bit bytes), doc_tokens, sequence_id and offset (position in
-    the sequence). ``tokenizer`` is the path of a tokenizer file that the executors see.
+    the sequence). ``tokenizer`` is the path of a byte-level rank file that the executors see.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +216,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, window: int = WINDOW) -
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every piece of every document with its place in the packed sequences."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     packed = pack_documents(spark.read.parquet(f"{base}/documents.parquet"), path)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")

@@ -5,10 +5,19 @@ import random
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from sensorium.llm import packing as p
 
-PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
+FOLDER = os.environ.get("TOKENIZER_DIR", "")
+PATH = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
+
+
+def reference_ids():
+    """Ids by the public tokenizer definition of the same vocabulary."""
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    return lambda x: np.array(tokenizer.encode(x, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def test_best_fill_is_optimal():
@@ -41,10 +50,10 @@ def test_ids_equal_those_of_the_whole_text():
     rng = random.Random(2)
     parts = ["the", " ", "  ", "\n", "\t", "don't", "'s", "x1", "é", "日本", " .", " ", "<|endoftext|>",
              " a", " b", "\r\n", "12 3", "!!", ""]
-    e = p.encoder(PATH)
+    e, ids = p.encoder(PATH), reference_ids()
     for _ in range(3000):
         text = "".join(rng.choice(parts) for _ in range(rng.randrange(0, 14)))
-        assert e.encode(text) == e.whole(text), repr(text)
+        assert e.encode(text) == ids(text), repr(text)
 
 
 def test_documents_round_trip(spark):
@@ -52,12 +61,12 @@ def test_documents_round_trip(spark):
             (4, "long words " * 3000, 0), (None, "no id", 0)]
     df = spark.createDataFrame(docs, "doc_id long, text string, length long").coalesce(1)
     rows = p.pack_documents(df, PATH).collect()
-    got = {}
+    got, ids = {}, reference_ids()
     for r in sorted(rows, key=lambda r: (r.doc_id or 0, r.start)):
         assert len(r.ids) == 4 * r.length
         got[r.doc_id] = got.get(r.doc_id, b"") + r.ids
     for doc, text, _ in docs:
-        want = p.encoder(PATH).whole(text or "") + np.array([1], "<u4").tobytes()
+        want = ids(text or "") + np.array([1], "<u4").tobytes()
         assert got[doc] == want * (2 if doc == 3 else 1)
     by = {}
     for r in rows:
