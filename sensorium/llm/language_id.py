@@ -61,18 +61,19 @@ class Pieces:
 
     def lattice(self, words: np.ndarray, lengths: np.ndarray):
         """All pieces in all words: (end, piece length, words, piece numbers), by end."""
-        width = words.shape[1]
+        order = np.argsort(-lengths, kind="stable")
+        columns = np.ascontiguousarray(words[order].T)
+        live = np.searchsorted(-lengths[order], -np.arange(words.shape[1] + 1), side="right")
         running: dict[int, np.ndarray] = {}
-        for end in range(1, width + 1):
-            live = np.flatnonzero(lengths >= end)
-            running[end - 1] = np.zeros(len(words), np.uint64)
+        for end in range(1, int(lengths.max(initial=0)) + 1):
+            n = live[end]
+            running[end - 1] = np.zeros(n, np.uint64)
             for start in range(max(0, end - LONGEST), end):
-                running[start] = _hash_step(running[start], words[:, end - 1])
-                found = running[start][live]
+                found = running[start] = _hash_step(running[start][:n], columns[end - 1, :n])
                 at = np.minimum(np.searchsorted(self.hashes, found), len(self) - 1)
                 hit = self.hashes[at] == found
                 if hit.any():
-                    yield end, end - start, live[hit], at[hit]
+                    yield end, end - start, order[:n][hit], at[hit]
             running.pop(end - LONGEST, None)
 
 
