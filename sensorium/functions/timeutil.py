@@ -123,7 +123,7 @@ def iso_millis_text(ts: Column) -> Column:
 # createdAt forms accepted from the readings service: a full date, hours and
 # minutes, optional seconds and fraction, then Z, +HH:MM, -HH:MM or nothing (UTC).
 ISO_INSTANT_PATTERN = (r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2})(:\d{2})?(\.\d+)?"
-                       r"(Z|[+-]\d{2}:\d{2})?$")
+                       r"(Z|[+-]\d{2}:\d{2})?\z")
 
 
 def parse_iso_instant(text: Column) -> Column:

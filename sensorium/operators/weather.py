@@ -22,13 +22,13 @@ def localize(local: Column, zone: Column, occurrence: Column) -> Column:
     response and 2 for a repeat. In the repeated autumn hour the first
     occurrence takes the earlier instant and the second the later one. A local
     time inside the spring gap moves forward to the first valid instant (zone
-    transitions are on whole hours).
+    transitions end on a whole or half hour of local time).
     """
     u = F.to_utc_timestamp(local, zone)
     exists = F.from_utc_timestamp(u, zone) == local
     later = u + _one_hour()
     later_is_same_local = F.from_utc_timestamp(later, zone) == local
-    return (F.when(~exists, F.date_trunc("hour", u))
+    return (F.when(~exists, F.to_utc_timestamp(F.date_trunc("hour", F.from_utc_timestamp(u, zone)), zone))
              .when((occurrence > 1) & later_is_same_local, later)
              .otherwise(u))
 

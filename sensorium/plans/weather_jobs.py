@@ -78,5 +78,5 @@ def run_weather_load(spark: SparkSession, base: str, out: str) -> str:
     """
     w = weather_table(tables(spark, base)).withColumn("date", F.to_date("time_bucket"))
     path = sinks.snapshot_path(out)
-    w.repartition("date").write.mode("errorifexists").partitionBy("date").parquet(path)
+    w.hint("rebalance", "date").write.mode("errorifexists").partitionBy("date").parquet(path)
     return path

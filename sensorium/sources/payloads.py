@@ -97,7 +97,7 @@ def scan_reading_payloads(payloads: DataFrame) -> DataFrame:
 
 # A reading value: a plain decimal number with an optional exponent, after
 # trimming blanks. Decimal commas, "nan", "inf" and "--" do not match.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_reading_value(text: Column) -> Column:

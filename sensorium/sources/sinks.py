@@ -43,10 +43,11 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
 def append_readings(df: DataFrame, path: str) -> None:
     """Append readings to the readings table, partitioned by UTC date.
 
-    Rows are clustered by date first so each task writes few files.
+    Rows are clustered by date first so each task writes few files; a date with very many
+    readings is split over several tasks.
     """
     out = df.withColumn("date", F.to_date(F.col("measurement_timestamp")))
-    (out.repartition("date").sortWithinPartitions("sensor_id", "measurement_timestamp")
+    (out.hint("rebalance", "date").sortWithinPartitions("sensor_id", "measurement_timestamp")
         .write.mode("append").partitionBy("date").parquet(path))
 
 

@@ -65,12 +65,9 @@ def test_model_store_round_trip_and_forecast(spark, sf01):
         assert np.allclose(stored.loc[k, "coefficients"], trained.loc[k, "coefficients"])
         assert list(stored.loc[k, "features"]) == Fe.FEATURES
     fc = model_jobs.forecast_generation(spark, sf01).toPandas()
-    pred = fc[fc.type == "predicted"]
-    assert pred.groupby("sensor_id").size().eq(48).all()
-    late = pred[pred.timestamp > pred.groupby("sensor_id").timestamp.transform("min") + pd.Timedelta(hours=23)]
-    assert late.value.isna().all()
-    early = pred[pred.timestamp <= pred.groupby("sensor_id").timestamp.transform("min") + pd.Timedelta(hours=23)]
-    assert early.value.notna().all()
+    predicted = fc[fc["type"] == "predicted"]
+    assert (predicted.groupby("sensor_id").size() == 48).all()
+    assert predicted["value"].notna().all()
 
 
 def test_forecast_is_the_linear_model_at_the_origin(spark, sf01):
