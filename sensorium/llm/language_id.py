@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from sensorium.session import checkpoint_dir
 WIDTH = 32
 LONGEST = 12
 SAMPLE = 1500
+REMEMBERED = 1 << 18
 ROUNDS = 3
 UNKNOWN = "und"
 
@@ -46,15 +47,19 @@ class Pieces:
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
-            pieces = [base64.b64decode(line.split()[0]) for line in lines]
-        hashes = []
-        for piece in pieces:
-            if len(piece) <= LONGEST:
-                h = np.zeros(1, np.uint64)
-                for byte in piece:
-                    h = _hash_step(h, np.array([byte]))
-                hashes.append(h[0])
-        self.hashes = np.unique(np.array(hashes, np.uint64))
+            known = [base64.b64decode(line.split()[0]) for line in lines]
+        known = [piece for piece in known if len(piece) <= LONGEST]
+        lengths = np.array([len(piece) for piece in known])
+        inside = np.arange(LONGEST) < lengths[:, None]
+        columns = np.zeros(inside.shape, np.uint8)
+        columns[inside] = np.frombuffer(b"".join(known), np.uint8)
+        hashes = np.zeros(len(known), np.uint64)
+        for at in range(LONGEST):
+            hashes = np.where(inside[:, at], _hash_step(hashes, columns[:, at]), hashes)
+        self.hashes = np.unique(hashes)
+        # Most substrings are no pieces; a small table of leading hash bits rules them out.
+        self.leading = np.zeros(1 << 20, bool)
+        self.leading[self.hashes >> np.uint64(44)] = True
 
     def __len__(self) -> int:
         return len(self.hashes)
@@ -70,10 +75,11 @@ class Pieces:
             running[end - 1] = np.zeros(n, np.uint64)
             for start in range(max(0, end - LONGEST), end):
                 found = running[start] = _hash_step(running[start][:n], columns[end - 1, :n])
-                at = np.minimum(np.searchsorted(self.hashes, found), len(self) - 1)
-                hit = self.hashes[at] == found
+                likely = np.flatnonzero(self.leading[found >> np.uint64(44)])
+                at = np.minimum(np.searchsorted(self.hashes, found[likely]), len(self) - 1)
+                hit = self.hashes[at] == found[likely]
                 if hit.any():
-                    yield end, end - start, order[:n][hit], at[hit]
+                    yield end, end - start, order[likely[hit]], at[hit]
             running.pop(end - LONGEST, None)
 
 
@@ -87,11 +93,11 @@ def pieces(path: str) -> Pieces:
     return _pieces[path]
 
 
-def forward(found: Pieces, words: np.ndarray, lengths: np.ndarray, chances: np.ndarray) -> np.ndarray:
+def forward(lattice: Iterable[tuple], words: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """Probability of the first j bytes of every word per language, over all segmentations."""
     alpha = np.zeros((words.shape[1] + 1, len(words), chances.shape[1]))
     alpha[0] = 1
-    for end, size, rows, at in found.lattice(words, lengths):
+    for end, size, rows, at in lattice:
         alpha[end, rows] += alpha[end - size, rows] * chances[at]
     return alpha
 
@@ -99,12 +105,13 @@ def forward(found: Pieces, words: np.ndarray, lengths: np.ndarray, chances: np.n
 def expected_counts(found: Pieces, words: np.ndarray, lengths: np.ndarray, weight: np.ndarray,
                     chances: np.ndarray) -> np.ndarray:
     """Expected uses of each piece per language; ``weight`` is how often each word occurs."""
-    alpha = forward(found, words, lengths, chances)
+    lattice = list(found.lattice(words, lengths))
+    alpha = forward(lattice, words, chances)
     beta = np.zeros_like(alpha)
     every = np.arange(len(words))
     beta[lengths, every] = weight / np.maximum(alpha[lengths, every], 1e-300)
     total = np.zeros_like(chances)
-    for end, size, rows, at in reversed(list(found.lattice(words, lengths))):
+    for end, size, rows, at in reversed(lattice):
         flow = chances[at] * beta[end, rows]
         beta[end - size, rows] += flow
         for language in range(chances.shape[1]):
@@ -116,12 +123,12 @@ def expected_counts(found: Pieces, words: np.ndarray, lengths: np.ndarray, weigh
 def distinct_words(data: np.ndarray, rows: np.ndarray):
     """The distinct words of a slice as padded bytes, and where they occur.
 
-    Returns (bytes, lengths, number of the word part at each occurrence, row of each
+    Returns (bytes, lengths, hashes, number of the word part at each occurrence, row of each
     occurrence). Every word starts with a space; long ones continue in further parts.
     """
     hashes, ends = word_hashes(data, rows)
     if not len(hashes):
-        return np.zeros((0, WIDTH), np.uint8), *(np.zeros(0, np.int64) for _ in range(3))
+        return np.zeros((0, WIDTH), np.uint8), *(np.zeros(0, np.int64) for _ in range(4))
     gap = np.isin(data, (9, 10, 11, 12, 13, 32))
     row_ends = rows[1:][(rows[1:] > 0)] - 1
     starts = ~gap
@@ -133,7 +140,7 @@ def distinct_words(data: np.ndarray, rows: np.ndarray):
     edge[:-1] &= gap[1:]
     edge[row_ends] = ~gap[row_ends]
     last = np.flatnonzero(edge)
-    _, example, number = np.unique(hashes, return_index=True, return_inverse=True)
+    names, example, number = np.unique(hashes, return_index=True, return_inverse=True)
     begin, size = first[example], last[example] - first[example] + 2
     parts = -(-size // WIDTH)
     word = np.repeat(np.arange(len(size)), parts)
@@ -145,10 +152,31 @@ def distinct_words(data: np.ndarray, rows: np.ndarray):
     row = np.repeat(np.arange(len(rows) - 1), np.diff(ends))
     times = parts[number]
     offset = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-    return (text, lengths, np.repeat((np.cumsum(parts) - parts)[number], times) + offset,
+    return (text, lengths, names[word] + part.astype(np.uint64), np.repeat((np.cumsum(parts) - parts)[number], times) + offset,
             np.repeat(row, times))
 
 
+def _word_counts(sample: DataFrame, languages: int) -> DataFrame:
+    """Distinct words of (text, number) rows and how often each language number has them."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch.column(1).to_numpy()
+            for lo, hi, data, rows in text_slices(batch.column(0)):
+                text, lengths, _, at, row = distinct_words(data, rows)
+                times = np.bincount(at * languages + own[lo:hi][row], minlength=len(text) * languages)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([w[:n].tobytes() for w, n in zip(text, lengths)], pa.binary()),
+                     *map(pa.array, times.reshape(-1, languages).T.astype(np.int64))],
+                    names=["word", *names])
+
+    names = [f"n{i}" for i in range(languages)]
+    found = sample.mapInArrow(count, "word binary, " + ", ".join(f"{n} long" for n in names))
+    # The sample is bounded, so its words are spread over as many tasks as can run at once.
+    return (found.groupBy("word").agg(*[F.sum(n).alias(n) for n in names])
+            .repartition(sample.sparkSession.sparkContext.defaultParallelism, "word"))
+
+
 def train(labelled: DataFrame, path: str, rounds: int = ROUNDS) -> tuple[list[str], np.ndarray]:
     """Fit piece probabilities to (text, lang) rows: the languages and a matrix per piece.
 
@@ -167,7 +195,8 @@ def train(labelled: DataFrame, path: str, rounds: int = ROUNDS) -> tuple[list[st
         share = F.when(F.col("lang") == language, SAMPLE / sizes[language]).otherwise(share)
         number = F.when(F.col("lang") == language, i).otherwise(number)
     chosen = F.pmod(F.xxhash64("text", "lang"), F.lit(1_000_003)) < share * 1_000_003
-    sample = labelled.where(chosen).select("text", number.alias("number")).checkpoint()
+    sample = labelled.where(chosen).select("text", number.alias("number"))
+    words = _word_counts(sample, len(languages)).checkpoint()
     count = len(pieces(path))
     chances = np.full((count, len(languages)), 1 / count)
     for _ in range(rounds):
@@ -177,19 +206,17 @@ def train(labelled: DataFrame, path: str, rounds: int = ROUNDS) -> tuple[list[st
             found, now = pieces(path), sent.value
             total = np.zeros_like(now)
             for batch in batches:
-                own = batch.column(1).to_numpy()
-                for lo, hi, data, rows in text_slices(batch.column(0)):
-                    text, lengths, at, row = distinct_words(data, rows)
-                    if len(text):
-                        cells = at * now.shape[1] + own[lo:hi][row]
-                        weight = np.bincount(cells, minlength=len(text) * now.shape[1])
-                        total += expected_counts(found, text, lengths,
-                                                 weight.reshape(len(text), -1).astype(float), now)
+                word = batch.column(0).to_pylist()
+                lengths = np.array([len(w) for w in word], np.int64)
+                text = np.zeros((len(word), WIDTH), np.uint8)
+                text[np.arange(WIDTH) < lengths[:, None]] = np.frombuffer(b"".join(word), np.uint8)
+                weight = np.stack([c.to_numpy() for c in batch.columns[1:]], axis=1)
+                total += expected_counts(found, text, lengths, weight.astype(float), now)
             cells = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total.ravel()[cells])],
                                              names=["cell", "n"])
 
-        sums = sample.mapInArrow(expect, "cell long, n double").groupBy("cell").agg(
+        sums = words.mapInArrow(expect, "cell long, n double").groupBy("cell").agg(
             F.sum("n").alias("n")).toArrow()
         total = np.full(chances.size, 0.01)
         total[sums["cell"].to_numpy()] += sums["n"].to_numpy()
@@ -198,6 +225,32 @@ def train(labelled: DataFrame, path: str, rounds: int = ROUNDS) -> tuple[list[st
     return languages, chances
 
 
+class WordScores:
+    """Log probabilities of words per language; words met before are not segmented again."""
+
+    def __init__(self, found: Pieces, chances: np.ndarray):
+        self.found, self.chances = found, chances
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)
+        self.logs = np.zeros((0, self.chances.shape[1]))
+
+    def of(self, text: np.ndarray, lengths: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """One row per word; up to REMEMBERED words are kept besides those of the call."""
+        if len(self.hashes) > REMEMBERED:
+            self._forget()
+        new = np.flatnonzero(~np.isin(hashes, self.hashes))
+        if len(new):
+            text, lengths = text[new], lengths[new]
+            alpha = forward(self.found.lattice(text, lengths), text, self.chances)
+            logs = np.log(np.maximum(alpha[lengths, np.arange(len(new))], 1e-300))
+            known = np.concatenate([self.hashes, hashes[new]])
+            order = np.argsort(known, kind="stable")
+            self.hashes, self.logs = known[order], np.concatenate([self.logs, logs])[order]
+        return self.logs[np.searchsorted(self.hashes, hashes)]
+
+
 def predict(documents: DataFrame, languages: list[str], chances: np.ndarray, path: str) -> DataFrame:
     """The most probable language of every text and its posterior probability.
 
@@ -210,16 +263,15 @@ def predict(documents: DataFrame, languages: list[str], chances: np.ndarray, pat
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, now = sent.value
-        found = pieces(path)
+        scores = WordScores(pieces(path), now)
         for batch in batches:
             best, score = [], []
             for lo, hi, data, rows in text_slices(batch.column(0)):
                 shape = (hi - lo, max(len(names), 1))
                 total = np.zeros(shape)
-                text, lengths, at, row = distinct_words(data, rows)
+                text, lengths, hashes, at, row = distinct_words(data, rows)
                 if len(text):
-                    alpha = forward(found, text, lengths, now)[lengths, np.arange(len(text))]
-                    logs = np.log(np.maximum(alpha, 1e-300))
+                    logs = scores.of(text, lengths, hashes)
                     for i in range(len(names)):
                         total[:, i] = np.bincount(row, logs[at, i], hi - lo)
                 top = total.max(axis=1, keepdims=True)

@@ -30,16 +30,20 @@ def test_forward_sums_all_segmentations():
         return sum(chances[i, language] * plain(text[n:], language) for i, n in at if i is not None)
 
     data = np.frombuffer("the über\na interna the".encode(), np.uint8)
-    words, lengths, at, row = li.distinct_words(data, np.array([0, 4, len(data)]))
+    words, lengths, hashes, at, row = li.distinct_words(data, np.array([0, 4, len(data)]))
     assert list(row) == [0, 1, 1, 1, 1] and at[0] == at[4]
-    alpha = li.forward(found, words, lengths, chances)[lengths, np.arange(len(words))]
+    alpha = li.forward(found.lattice(words, lengths), words, chances)[lengths, np.arange(len(words))]
+    scores = li.WordScores(found, chances)
+    first = scores.of(words[:2], lengths[:2], hashes[:2])
+    assert np.allclose(first, np.log(alpha[:2]))
+    assert np.allclose(scores.of(words, lengths, hashes), np.log(alpha))
     for text, i in zip(texts, (0, 1, 2, 3)):
         assert np.allclose(alpha[at[i]], [plain(text.encode(), k) for k in (0, 1)])
 
 
 def test_long_words_keep_all_bytes():
     data = np.frombuffer(b"x" * 100 + b" y", np.uint8)
-    _, lengths, at, _ = li.distinct_words(data, np.array([0, len(data)]))
+    _, lengths, _, at, _ = li.distinct_words(data, np.array([0, len(data)]))
     assert lengths[at].sum() == 101 + 2
 
 
