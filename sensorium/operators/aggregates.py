@@ -96,8 +96,11 @@ def histogram(series: DataFrame, bins: int = 30, value: str = "value",
     d = series.where(v.isNotNull()).select(key, value, F.min(v).over(w).alias("lo"),
                                            F.max(v).over(w).alias("hi"))
     width = (F.col("hi") - F.col("lo")) / bins
-    b = F.when(F.col("hi") > F.col("lo"),
-               F.least(F.floor((v - F.col("lo")) / width).cast("int") + 1, F.lit(bins))).otherwise(1)
+    # Division can round across an edge, so the bin is checked against the edges reported.
+    guess = F.floor((v - F.col("lo")) / width).cast("int") + 1
+    exact = (guess - (v < F.col("lo") + (guess - 1) * width).cast("int")
+             + (v >= F.col("lo") + guess * width).cast("int"))
+    b = F.when(F.col("hi") > F.col("lo"), F.least(exact, F.lit(bins))).otherwise(1)
     counts = d.groupBy(key, "lo", "hi", b.alias("bin")).agg(F.count(F.lit(1)).alias("cnt"))
     per = counts.groupBy(key, "lo", "hi").agg(
         F.map_from_entries(F.collect_list(F.struct("bin", "cnt"))).alias("_m"))

@@ -11,13 +11,17 @@ WITH r AS (
     GROUP BY 1, 2
 ), b AS (
     SELECT sensor_id, min(value) AS lo, max(value) AS hi, count(*) AS n FROM s GROUP BY 1
+), g AS (
+    SELECT s.sensor_id, s.value, b.lo, (b.hi - b.lo) / 30 AS width,
+           CAST(floor((s.value - b.lo) / ((b.hi - b.lo) / 30)) AS INTEGER) + 1 AS guess
+    FROM s JOIN b USING (sensor_id) WHERE b.hi > b.lo
 ), c AS (
-    SELECT s.sensor_id, least(CAST(floor((s.value - b.lo) / ((b.hi - b.lo) / 30)) AS INTEGER) + 1, 30) AS bin,
-           count(*) AS cnt
-    FROM s JOIN b USING (sensor_id) WHERE b.hi > b.lo GROUP BY 1, 2
+    SELECT sensor_id, least(30, guess - CAST(value < lo + (guess - 1) * width AS INTEGER)
+                                + CAST(value >= lo + guess * width AS INTEGER)) AS bin, count(*) AS cnt
+    FROM g GROUP BY 1, 2
 )
-SELECT b.sensor_id, CAST(k.bin AS INTEGER) AS bin, b.lo + (k.bin - 1) * (b.hi - b.lo) / 30 AS lower,
-       b.lo + k.bin * (b.hi - b.lo) / 30 AS upper, coalesce(c.cnt, 0) AS count
+SELECT b.sensor_id, CAST(k.bin AS INTEGER) AS bin, b.lo + (k.bin - 1) * ((b.hi - b.lo) / 30) AS lower,
+       b.lo + k.bin * ((b.hi - b.lo) / 30) AS upper, coalesce(c.cnt, 0) AS count
 FROM b CROSS JOIN range(1, 31) k(bin)
 LEFT JOIN c ON c.sensor_id = b.sensor_id AND c.bin = k.bin
 WHERE b.hi > b.lo
