@@ -23,7 +23,8 @@ def hourly_means_at(measurements: DataFrame, keys: DataFrame) -> DataFrame:
     aggregated. Returns ``(sensor_id, time_bucket, value, count)``.
     """
     wanted = keys.select("sensor_id", "time_bucket").distinct()
-    r = (R.valid_readings(measurements)
+    hour = F.col("time_bucket")
+    r = (R.between_extremes(R.valid_readings(measurements), keys, hour, hour + F.expr("INTERVAL 1 HOUR"))
          .withColumn("time_bucket", F.date_trunc("hour", F.col(TS)))
          .join(wanted, ["sensor_id", "time_bucket"], "left_semi")
          .drop("time_bucket"))

@@ -21,6 +21,7 @@ def readings_in_windows(measurements: DataFrame, windows: DataFrame, start: str,
     last_day = F.to_date(F.col(end) - F.expr("INTERVAL 1 MICROSECOND"))
     w = windows.withColumn("_day", F.explode(F.sequence(F.to_date(F.col(start)), last_day)))
     ts = F.col(R.TS)
-    r = R.valid_readings(measurements).withColumn("_day", F.to_date(ts))
+    r = R.between_extremes(R.valid_readings(measurements), windows, F.col(start), F.col(end))
+    r = r.withColumn("_day", F.to_date(ts))
     return (r.join(w, [key, "_day"]).where((ts >= F.col(start)) & (ts < F.col(end)))
              .drop("_day"))

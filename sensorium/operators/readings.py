@@ -54,6 +54,17 @@ def valid_readings(measurements: DataFrame, start=None, end=None) -> DataFrame:
     return m.where(is_finite(F.col("value")) & time_filter(F.col(TS), start, end))
 
 
+def between_extremes(readings: DataFrame, wanted: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Readings from the earliest ``first`` up to the latest ``last`` of ``wanted``.
+
+    The bounds are scalar subqueries, which Spark evaluates first and pushes into the scan,
+    so questions about a short time do not read the whole history.
+    """
+    ts = F.col(TS)
+    return readings.where((ts >= wanted.select(F.min(first)).scalar())
+                          & (ts < wanted.select(F.max(last)).scalar()))
+
+
 def bucket_stats(measurements: DataFrame, interval: Interval = HOUR, start=None, end=None,
                  extra_keys: dict[str, Column] | None = None,
                  prefiltered: bool = False) -> DataFrame:

@@ -73,16 +73,22 @@ def looks_like_object(text: Column) -> Column:
 
 # ---------------------------------------------------------------- readings
 
+# A value delivered as a JSON number. JSON readers render numbers anew (0.60 as 0.6), so it
+# is put in quotes before parsing.
+BARE_VALUE = (r'("value"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(\s*[,}])')
+
+
 def scan_reading_payloads(payloads: DataFrame) -> DataFrame:
     """One raw record per array element of every non-NULL reading body.
 
     Returns ``payload_id, sensor_id, position, created_at_text, value_text,
     parse_error``. A body that is not a JSON array as a whole gives one row
     with ``parse_error`` true and NULL position and texts; an empty array gives
-    no row. Texts are kept as delivered (numbers rendered as JSON numbers).
+    no row. Texts are kept as delivered, numbers with all their digits.
     """
     p = payloads.where(F.col("body").isNotNull())
-    parsed = F.when(looks_like_array(F.col("body")), F.from_json(F.col("body"), READING_RECORDS))
+    quoted = F.regexp_replace("body", BARE_VALUE, '$1"$2"$3')
+    parsed = F.when(looks_like_array(F.col("body")), F.from_json(quoted, READING_RECORDS))
     bad_marker = F.array(F.struct(F.lit(None).cast("string").alias("createdAt"),
                                   F.lit(None).cast("string").alias("value")))
     p = p.select("payload_id", "sensor_id", parsed.alias("_a"))

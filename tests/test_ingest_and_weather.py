@@ -190,3 +190,11 @@ def test_station_documents(spark):
     up = Ig.upsert_stations(stations, docs, "2025-01-01").first()
     assert up["is_new"] and up["updated_at"] == datetime(2025, 1, 1)
     assert up["last_data_fetched"] == datetime(2023, 1, 30, 23)
+
+
+def test_numbers_keep_their_digits(spark):
+    # Made-up response body.
+    body = '[{"createdAt": "a", "value": -0.60}, {"value": 100.00 , "createdAt": "b"}, {"value": "1,5"}, {"value": null}]'
+    rows = spark.createDataFrame([(1, "s", body)], "payload_id long, sensor_id string, body string")
+    got = P.scan_reading_payloads(rows).orderBy("position").collect()
+    assert [r.value_text for r in got] == ["-0.60", "100.00", "1,5", None]
