@@ -21,10 +21,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Keep documents whose language can be told; those without a letter go."""
     path = language_id.vocabulary_path()
     languages, chances = language_id.train(docs.select("text", "lang"), path)
-    found = language_id.predict(docs.select(*docs.columns, F.col("text").alias("original")),
-                                languages, chances, path)
-    return (found.where(F.col("lang_pred") != language_id.UNKNOWN)
-            .withColumn("text", F.col("original")).select(*docs.columns))
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    found = language_id.predict(rows, languages, chances, path)
+    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("row.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,18 +32,25 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of every group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the least id of every group of near duplicates.
+
+    Documents without an id belong to no group and stay.
+    """
+    copies = near_duplicates.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more are benchmark passages."""
+    """Drop documents of which a twentieth or more are benchmark passages.
+
+    The verdict depends on the text alone, so texts are told apart by their hash, not by
+    ids that may be missing or repeated.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    hits = decontaminate.benchmark_hits(docs, benchmark)
-    dirty = hits.where(decontaminate.contaminated()).select("doc_id")
-    return docs.join(dirty, "doc_id", "left_anti").select(*docs.columns)
+    name = F.xxhash64("text")
+    hits = decontaminate.benchmark_hits(docs.select(name.alias("doc_id"), "text"), benchmark)
+    dirty = hits.where(decontaminate.contaminated()).select(F.col("doc_id").alias("dirty_text"))
+    return docs.join(dirty, name == dirty.dirty_text, "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

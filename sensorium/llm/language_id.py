@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from sensorium.llm.text import text_slices, word_hashes
 from sensorium.session import checkpoint_dir
@@ -285,8 +286,8 @@ def predict(documents: DataFrame, languages: list[str], chances: np.ndarray, pat
                 pa.array(np.where(null, 0.0, score), pa.float64())],
                 names=[*(f"c{i}" for i in range(len(kept))), "lang_pred", "score"])
 
-    fields = ", ".join(f"c{i} {documents.schema[c].dataType.simpleString()}" for i, c in enumerate(kept))
-    found = shown.mapInArrow(classify, f"{fields}, lang_pred string, score double")
+    fields = StructType([StructField(f"c{i}", documents.schema[c].dataType) for i, c in enumerate(kept)])
+    found = shown.mapInArrow(classify, fields.add("lang_pred", "string").add("score", "double"))
     return found.toDF(*kept, "lang_pred", "score")
 
 

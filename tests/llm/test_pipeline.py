@@ -30,3 +30,18 @@ def test_stages_return_the_columns_of_documents(spark, data_root):
         assert stage(spark, empty, base).count() == 0
         out = stage(spark, docs, base)
         assert out.dtypes == docs.dtypes and out.count() > 0.7 * docs.count()
+
+
+def test_stages_bear_missing_ids_and_columns_named_like_their_own(spark, tmp_path):
+    rng = random.Random(14)
+    text = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    item = text(20)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    extra = ["original", "row", "id", "lang_pred", "component_id", "n_hit", "dirty_text"]
+    rows = [(i, t, "xx", *range(len(extra))) for i, t in ((None, text(80)), (None, item), (1, text(80)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, " + ", ".join(f"{c} int" for c in extra))
+    left = {stage: [r.text for r in run(spark, docs, str(tmp_path)).select(*docs.columns).collect()]
+            for stage, run in cp.STAGES[:-1]}
+    everything = sorted(t for _, t, *_ in rows)
+    assert sorted(left.pop("decontamination")) == sorted(t for t in everything if t != item)
+    assert all(sorted(texts) == everything for texts in left.values())
