@@ -32,12 +32,22 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of every group of near duplicates.
+    """Keep one document of every group of near duplicates: the one with the least id.
 
-    Documents without an id belong to no group and stay.
+    Rows are told apart by stored numbers, so copies with a missing or repeated id go too; a
+    missing id sorts first.
     """
-    copies = near_duplicates.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    folder = scratch_dir(spark, "groups")
+    (docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row"))
+     .write.parquet(f"{folder}/rows"))
+    rows = spark.read.parquet(f"{folder}/rows")
+    (near_duplicates.near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
+     .where("n_shingles > 0").select(F.col("doc_id").alias("key"), "component_id")
+     .join(rows.select("key", F.col("row.doc_id").alias("id")), "key").write.parquet(f"{folder}/members"))
+    members = spark.read.parquet(f"{folder}/members")
+    firsts = members.groupBy("component_id").agg(F.min(F.struct("id", "key")).alias("first"))
+    copies = members.join(firsts, "component_id").where("key <> first.key").select("key")
+    return rows.join(copies, "key", "left_anti").select("row.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

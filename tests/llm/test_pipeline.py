@@ -45,3 +45,15 @@ def test_stages_bear_missing_ids_and_columns_named_like_their_own(spark, tmp_pat
     everything = sorted(t for _, t, *_ in rows)
     assert sorted(left.pop("decontamination")) == sorted(t for t in everything if t != item)
     assert all(sorted(texts) == everything for texts in left.values())
+
+
+def test_one_document_of_each_group_stays_whatever_its_id(spark, tmp_path):
+    rng = random.Random(15)
+    first, second, third = (" ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(80))
+                            for _ in range(3))
+    rows = [(5, first), (5, first), (3, first + " tail"), (None, second), (None, second), (None, third),
+            (7, None), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = cp.one_of_each_group(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(str, left)) == sorted(map(str, spark.createDataFrame(
+        [rows[2], rows[3], rows[5], *rows[6:]], docs.schema).collect()))
