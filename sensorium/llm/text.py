@@ -23,6 +23,11 @@ _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _powers: list[np.ndarray] = []
 
+# Every ASCII byte that is neither a letter nor a digit separates terms.
+TERM_GAPS = np.zeros(256, dtype=bool)
+TERM_GAPS[:128] = True
+TERM_GAPS[[*range(48, 58), *range(65, 91), *range(97, 123)]] = False
+
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
@@ -84,3 +89,27 @@ def word_hashes(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndar
     values[gap] = 0
     hashes = np.add.reduceat(values, first) * inverse[first]
     return mix(hashes), np.searchsorted(first, rows)
+
+
+def runs(gap: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Maximal runs of bytes that are no gap, never across rows.
+
+    Returns the first byte of each run, the byte after it, and run offsets of the rows.
+    """
+    inside = np.zeros(len(gap) + 2, dtype=bool)
+    inside[1:-1] = ~gap
+    edges = rows[1:-1]
+    begins = inside[1:-1] & ~inside[:-2]
+    ends = inside[1:-1] & ~inside[2:]
+    begins[edges[edges < len(gap)]] |= inside[1:-1][edges[edges < len(gap)]]
+    ends[edges[edges > 0] - 1] |= inside[1:-1][edges[edges > 0] - 1]
+    first = np.flatnonzero(begins)
+    return first, np.flatnonzero(ends) + 1, np.searchsorted(first, rows)
+
+
+def substring_hashes(data: np.ndarray):
+    """A function that hashes data[start:end], A-Z lower-cased, for arrays of starts and ends."""
+    power, inverse = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=sums[1:])
+    return lambda start, end: mix((sums[end] - sums[start]) * inverse[start])
