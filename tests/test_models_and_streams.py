@@ -58,16 +58,6 @@ def test_ridge_beats_the_naive_forecast_on_a_daily_signal(spark, scratch):
     assert better >= 20, [r["val_mae"] for r in out]
 
 
-def test_boosted_trees_search_mechanics(spark, sf001):
-    """A reduced grid and two horizons: chosen parameters come from the grid, errors are finite."""
-    out = model_jobs.train_gbt(spark, sf001, trees=(5, 10), rates=(0.1,), depths=(2, 3),
-                               horizons=2).collect()
-    assert out
-    assert {r["horizon"] for r in out} <= {1, 2}
-    for r in out:
-        assert r["num_trees"] in (5, 10) and r["max_depth"] in (2, 3) and r["learning_rate"] == 0.1
-        assert r["cv_mae"] is not None and math.isfinite(r["cv_mae"])
-
 
 def _land(spark, df, landing, name):
     """Copy one batch of rows into the landing folder as a single new file."""
