@@ -12,6 +12,7 @@ from sensorium.operators import readings as R
 from sensorium.operators import series as S
 from sensorium.operators.aggregates import bucket_aggregate as bucket_aggregate_op
 from sensorium.operators.aggregates import range_statistics as range_statistics_op
+from sensorium.operators.requests import SeriesRequest, answer
 from sensorium.operators.topk import newest_per_sensor
 from sensorium.plans.common import AS_OF, YEAR_END, YEAR_START, tables
 
@@ -111,3 +112,22 @@ def latest_measurements(spark: SparkSession, base: str, limit: int = 1000,
     return (rows.where(F.col("rank") > skip)
                 .select("sensor_id", (F.col("rank") - skip).cast("int").alias("rank"),
                         "id", "value", R.TS))
+
+
+# Typical questions of a dashboard: the last week in detail, the last quarter, the whole year.
+REQUESTS = {
+    "week": SeriesRequest("2024-12-25", "2025-01-01", "6h", "avg", smoothing=3, fill="linear"),
+    "quarter": SeriesRequest("2024-10-01", "2025-01-01", "1d", "max", fill="locf"),
+    "year": SeriesRequest("2024-01-01", "2025-01-01", "1M", "min"),
+}
+
+
+def series_query(spark: SparkSession, base: str, requests: dict[str, SeriesRequest] = REQUESTS) -> DataFrame:
+    """Answers of several series requests for all known sensors, tagged with the request's name."""
+    t = tables(spark, base)
+    found = None
+    for name, request in requests.items():
+        part = answer(t.measurements, request).select(F.lit(name).alias("request"), "*")
+        found = part if found is None else found.unionByName(part)
+    return found.join(t.sensors.select("sensor_id", "unit"), "sensor_id").select(
+        "request", "sensor_id", "time_bucket", "count", "aggregated_value", "unit")
