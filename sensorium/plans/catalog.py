@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 MODULES = ["series_jobs", "rollup_jobs", "explore_jobs", "dimension_jobs", "feature_jobs",
            "forecast_jobs", "ingest_jobs", "weather_jobs", "export_jobs", "model_jobs",
-           "stream_jobs", "upkeep_jobs", "climate_jobs"]
+           "stream_jobs", "upkeep_jobs", "climate_jobs",
+           "schedule_jobs"]
 
 Job = Callable[[SparkSession, str], DataFrame]
 
