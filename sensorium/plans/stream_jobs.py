@@ -39,9 +39,9 @@ def stream_rollup(spark: SparkSession, base: str) -> DataFrame:
     tables(spark, base)
     run = scratch_dir(spark, "stream-rollup")
     src = stream_source(spark, base, "measurements")
-    q = hourly_rollup.start(spark, src, f"{run}/changelog", f"{run}/checkpoint")
+    q = hourly_rollup.start(spark, src, f"{run}/rollup", f"{run}/checkpoint")
     q.awaitTermination()
-    return hourly_rollup.current_rollup(spark, f"{run}/changelog")
+    return hourly_rollup.current_rollup(spark, f"{run}/rollup")
 
 
 def reading_ingest_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -1,100 +1,50 @@
 """Continuous hourly rollup of readings arriving as a stream.
 
-Readings are keyed by ``(sensor_id, UTC day)``. The state of a key holds,
-for every reading instant seen that day, its lowest value, so a repeat of a
-reading counts once whenever it arrives, and a late reading, hours or days
-behind the others, still lands in its hour (no watermark drops it). Each
-micro-batch emits the hours of the day that the batch touched; the sink
-appends them to a changelog tagged with the batch id, and the current rollup
-is the newest row per key.
-A replayed batch writes identical rows, so a restart from the checkpoint
-neither loses nor double-counts readings.
+The stream itself keeps no state. Every micro-batch appends its valid readings to a log, split by
+date, and then recomputes only the sensor hours it touched, from all readings the log has for
+them. So a repeated reading counts once, with its lowest value, however far apart its copies
+arrive, and a late reading still reaches its hour. The recomputed hours are appended with the
+number of the batch; the current rollup is the newest row of every hour. A batch that is
+replayed after a failure logs the same readings and gives the same hours again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from sensorium.functions.timeutil import hour_floor
 from sensorium.operators.readings import TS, is_finite
 
-OUTPUT = T.StructType([
-    T.StructField("sensor_id", T.StringType()),
-    T.StructField("bucket", T.TimestampType()),
-    T.StructField("average_value", T.DoubleType()),
-    T.StructField("reading_count", T.LongType()),
-])
-STATE = T.StructType([
-    T.StructField("instants", T.ArrayType(T.LongType())),
-    T.StructField("values", T.ArrayType(T.DoubleType())),
-])
-
-
-HOUR_US = 3_600_000_000
-
-
-def _update_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    sensor_id = key[0]
-    seen: dict[int, float] = {}
-    if state.exists:
-        instants, values = state.get
-        seen = dict(zip(instants, values))
-    touched: set[int] = set()
-    for pdf in batches:
-        micros = pdf["_us"].to_numpy(dtype=np.int64)
-        vals = pdf["value"].to_numpy(dtype=float)
-        for u, v in zip(micros.tolist(), vals.tolist()):
-            old = seen.get(u)
-            if old is None or v < old:
-                seen[u] = v
-            touched.add(u - u % HOUR_US)
-    state.update((list(seen.keys()), list(seen.values())))
-    us = np.fromiter(seen.keys(), dtype=np.int64, count=len(seen))
-    vals = np.fromiter(seen.values(), dtype=float, count=len(seen))
-    hours = us - us % HOUR_US
-    rows = []
-    for h in sorted(touched):
-        mask = hours == h
-        rows.append((sensor_id, pd.Timestamp(h, unit="us"), float(vals[mask].mean()), int(mask.sum())))
-    yield pd.DataFrame(rows, columns=["sensor_id", "bucket", "average_value", "reading_count"])
-
-
-def hourly_updates(readings: DataFrame) -> DataFrame:
-    """Changed hourly rollup rows of a streaming readings DataFrame (update mode)."""
-    r = (readings.where(is_finite(F.col("value")))
-         .select("sensor_id", "value", F.to_date(F.col(TS)).alias("day"),
-                 F.unix_micros(F.col(TS)).alias("_us")))
-    return r.groupBy("sensor_id", "day").applyInPandasWithState(
-        _update_day, OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
+HOUR = ["sensor_id", "bucket"]
 
 
-def changelog_writer(path: str):
-    """A ``foreachBatch`` function appending each batch's changed rows with its batch id."""
+def batch_writer(path: str):
+    """A ``foreachBatch`` function that logs a batch under ``path`` and refreshes its hours."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+        spark, number = batch.sparkSession, F.lit(batch_id).cast("long").alias("batch_id")
+        (batch.where(is_finite(F.col("value"))).groupBy("sensor_id", TS).agg(F.min("value").alias("value"))
+         .select("*", hour_floor(F.col(TS)).alias("bucket"), number, F.to_date(TS).alias("date"))
+         .hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(f"{path}/readings"))
+        log = spark.read.parquet(f"{path}/readings")
+        touched = log.where(F.col("batch_id") == batch_id).select("date", *HOUR).distinct()
+        known = log.join(touched, ["date", *HOUR], "left_semi").groupBy(*HOUR, TS).agg(F.min("value").alias("value"))
+        (known.groupBy(*HOUR).agg(F.avg("value").alias("average_value"), F.count(F.lit(1)).alias("reading_count"))
+         .select("*", number).write.mode("append").parquet(f"{path}/hours"))
     return write
 
 
-def current_rollup(spark: SparkSession, changelog: str) -> DataFrame:
-    """The hourly rollup as of the last committed batch: the newest row per key."""
-    log = spark.read.parquet(changelog)
-    newest = (log.groupBy("bucket", "sensor_id")
+def current_rollup(spark: SparkSession, path: str) -> DataFrame:
+    """The hourly rollup as of the last finished batch: the newest row of every hour."""
+    newest = (spark.read.parquet(f"{path}/hours").groupBy("bucket", "sensor_id")
               .agg(F.max_by(F.struct("average_value", "reading_count"), F.col("batch_id")).alias("r")))
-    return newest.select("bucket", "sensor_id", F.col("r.average_value").alias("average_value"),
-                         F.col("r.reading_count").alias("reading_count"))
+    return newest.select("bucket", "sensor_id", "r.average_value", "r.reading_count")
 
 
-def start(spark: SparkSession, source: DataFrame, changelog: str, checkpoint: str,
+def start(spark: SparkSession, source: DataFrame, path: str, checkpoint: str,
           available_now: bool = True, processing_time: str | None = None):
     """Start the streaming rollup; ``availableNow`` drains what has landed and stops."""
-    w = (hourly_updates(source).writeStream.outputMode("update")
-         .foreachBatch(changelog_writer(changelog)).option("checkpointLocation", checkpoint))
+    w = source.writeStream.foreachBatch(batch_writer(path)).option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
     elif processing_time:

@@ -1,9 +1,10 @@
 """The reading load as a restartable stream over landed responses.
 
 Every micro-batch applies the batch load's rules: parse, validate, keep the
-lowest value per ``(sensor_id, instant)``, drop readings already stored or
-appended by earlier batches, quarantine rejects and append the rest to the
-readings table, partitioned by date. Reading ids are derived from the key, so
+lowest value per ``(sensor_id, instant)``, drop readings already stored,
+quarantine rejects and append the rest to the readings table, partitioned by
+date. A reading that an earlier batch appended is appended again only with a
+lower value; :func:`appended_readings` returns the lowest. Reading ids are derived from the key, so
 a batch replayed after a failure appends nothing twice and assigns the same
 ids.
 """
@@ -41,8 +42,12 @@ def batch_loader(stored: DataFrame, out: str, quarantine: str):
             fresh = new_readings(accepted, stored)
             earlier = _appended(spark, out, with_date=True)
             if earlier is not None:
-                fresh = fresh.join(new_readings(accepted, earlier).select("sensor_id", "measurement_timestamp"),
-                                   ["sensor_id", "measurement_timestamp"], "left_semi")
+                # Only a lower value than the one appended before is news.
+                fresh = fresh.withColumn("date", F.to_date("measurement_timestamp"))
+                known = (earlier.join(fresh.select("date").distinct(), "date", "left_semi")
+                         .groupBy("sensor_id", "measurement_timestamp").agg(F.min("value").alias("_lowest")))
+                fresh = (fresh.join(known, ["sensor_id", "measurement_timestamp"], "left")
+                         .where("_lowest IS NULL OR value < _lowest").select(*READING_COLUMNS))
             (fresh.withColumn("date", F.to_date("measurement_timestamp"))
                   .write.mode("append").partitionBy("date").parquet(out))
             (records.where(F.col("reason").isNotNull())
@@ -66,8 +71,9 @@ def start(source: DataFrame, stored: DataFrame, out: str, quarantine: str, check
 
 
 def appended_readings(spark: SparkSession, out: str) -> DataFrame:
-    """Everything the stream has appended so far."""
+    """Everything the stream has appended so far, once per ``(sensor_id, instant)``."""
     got = _appended(spark, out)
     if got is None:
         return spark.createDataFrame([], SCHEMAS["measurements"])
-    return got
+    lowest = got.groupBy("id", "sensor_id", "measurement_timestamp").agg(F.min("value").alias("value"))
+    return lowest.select(*READING_COLUMNS)

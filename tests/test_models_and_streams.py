@@ -109,6 +109,22 @@ def test_stream_load_matches_batch_load_across_restart(spark, sf01, scratch):
     assert got.exceptAll(expect).count() == 0
 
 
+def test_a_lower_value_in_a_later_batch_wins(spark, sf001, scratch):
+    """Two made-up responses for one reading; the second brings a lower and a higher value."""
+    schema = SCHEMAS["reading_payloads"]
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(landing)
+    stored = read_table(spark, sf001, "measurements")
+    record = lambda minute, value: '{"createdAt": "2031-05-01T10:0%d:00Z", "value": "%s"}' % (minute, value)
+    bodies = [f"[{record(1, 5)}, {record(2, 5)}]", f"[{record(1, 4)}, {record(2, 6)}]"]
+    for i, body in enumerate(bodies):
+        row = {"payload_id": i, "sensor_id": "s", "box_id": "b", "http_status": 200, "body": body}
+        _land(spark, spark.createDataFrame([tuple(row.get(f.name) for f in schema)], schema), landing, f"batch{i}")
+        src = spark.readStream.schema(schema).parquet(landing)
+        reading_load.start(src, stored, out, f"{scratch}/bad", f"{scratch}/ckpt").awaitTermination()
+    assert sorted(r.value for r in reading_load.appended_readings(spark, out).collect()) == [4, 5]
+
+
 def test_batch_load_rerun_appends_nothing(spark, sf001, scratch):
     store = os.path.join(scratch, "store")
     first = ingest_jobs.run_reading_ingest(spark, sf001, store)
