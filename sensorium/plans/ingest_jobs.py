@@ -53,17 +53,8 @@ def format_timestamps(spark: SparkSession, base: str) -> DataFrame:
 
 def chunk_report_of(payloads: DataFrame) -> DataFrame:
     """Per request: success, number of accepted readings and the newest accepted instant."""
-    ok = P.request_success(payloads).select("payload_id", "sensor_id", "chunk_from", "chunk_to",
-                                            "success")
-    acc = (P.clean_reading_records(P.scan_reading_payloads(payloads))
-           .where(F.col("reason").isNull())
-           .groupBy("payload_id").agg(F.count(F.lit(1)).alias("_n"),
-                                      F.max("measurement_timestamp").alias("_last")))
-    j = ok.join(acc, "payload_id", "left")
-    return j.select("payload_id", "sensor_id", "chunk_from", "chunk_to", "success",
-                    F.when(F.col("success"), F.coalesce("_n", F.lit(0))).otherwise(F.lit(0))
-                     .cast("long").alias("points_fetched"),
-                    F.when(F.col("success"), F.col("_last")).alias("last_timestamp_in_chunk"))
+    return P.request_results(payloads).select("payload_id", "sensor_id", "chunk_from", "chunk_to", "success",
+                                              "points_fetched", "last_timestamp_in_chunk")
 
 
 def chunk_report(spark: SparkSession, base: str) -> DataFrame:

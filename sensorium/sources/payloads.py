@@ -1,10 +1,8 @@
 """Landed upstream responses: reading arrays, station documents and hourly weather.
 
 Bodies are parsed with declared schemas (never inferred). Spark's JSON reader
-is lenient in two ways that matter here: it wraps a lone object into a
-one-element array and it ignores text after the first value. So the shape is
-also checked on the trimmed text (``[...]`` for arrays, ``{...}`` for
-objects) before a parse result is trusted.
+ignores text after the first value and takes an object for an array of one, so
+the shape of a body is checked before a parse result is trusted.
 """
 
 from __future__ import annotations
@@ -15,10 +13,10 @@ from pyspark.sql import types as T
 
 from sensorium.functions.timeutil import parse_iso_instant
 
-READING_RECORDS = T.ArrayType(T.StructType([
+READING_RECORD = T.StructType([
     T.StructField("createdAt", T.StringType()),
     T.StructField("value", T.StringType()),
-]))
+])
 
 STATION_SENSOR = T.StructType([
     T.StructField("_id", T.StringType()),
@@ -59,15 +57,11 @@ def _trimmed(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
-def looks_like_array(text: Column) -> Column:
-    """Whether text starts with ``[`` and ends with ``]`` (surrounding blanks allowed).
+def looks_like_object(text: Column) -> Column:
+    """Whether text starts with ``{`` and ends with ``}`` (surrounding blanks allowed).
 
     Anchored patterns only look at the ends of a body, which can be megabytes long.
     """
-    return text.rlike(r"^\s*\[") & text.rlike(r"\]\s*$")
-
-
-def looks_like_object(text: Column) -> Column:
     return text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
 
 
@@ -78,23 +72,39 @@ def looks_like_object(text: Column) -> Column:
 BARE_VALUE = (r'("value"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(\s*[,}])')
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def reading_elements(body: Column) -> Column:
+    """The JSON texts of a body's elements, NULL unless the whole body is one JSON array.
+
+    The body is parsed as the first of two arrays: text that follows its first value either
+    breaks the outer array or changes its length.
+    """
+    quoted = F.regexp_replace(body, BARE_VALUE, '$1"$2"$3')
+    both = F.from_json(F.concat(F.lit("["), quoted, F.lit(',["end"]]')), "array<array<string>>", STRICT_JSON)
+    return F.when((F.size(both) == 2) & (F.get(F.get(both, F.lit(1)), F.lit(0)) == "end"), F.get(both, F.lit(0)))
+
+
+def reading_record(element: Column) -> Column:
+    """``createdAt`` and ``value`` of an element as text; both NULL where it is not an object."""
+    return F.from_json(F.when(element.startswith("{"), element), READING_RECORD, STRICT_JSON)
+
+
 def scan_reading_payloads(payloads: DataFrame) -> DataFrame:
     """One raw record per array element of every non-NULL reading body.
 
     Returns ``payload_id, sensor_id, position, created_at_text, value_text,
     parse_error``. A body that is not a JSON array as a whole gives one row
     with ``parse_error`` true and NULL position and texts; an empty array gives
-    no row. Texts are kept as delivered, numbers with all their digits.
+    no row. An element that is not an object has NULL texts. Texts are kept as
+    delivered, numbers with all their digits.
     """
-    p = payloads.where(F.col("body").isNotNull())
-    quoted = F.regexp_replace("body", BARE_VALUE, '$1"$2"$3')
-    parsed = F.when(looks_like_array(F.col("body")), F.from_json(quoted, READING_RECORDS))
-    bad_marker = F.array(F.struct(F.lit(None).cast("string").alias("createdAt"),
-                                  F.lit(None).cast("string").alias("value")))
-    p = p.select("payload_id", "sensor_id", parsed.alias("_a"))
+    p = payloads.where(F.col("body").isNotNull()).select(
+        "payload_id", "sensor_id", reading_elements(F.col("body")).alias("_a"))
     p = p.select("payload_id", "sensor_id", F.col("_a").isNull().alias("parse_error"),
-                 F.coalesce(F.col("_a"), bad_marker).alias("_a"))
-    e = p.select("payload_id", "sensor_id", "parse_error", F.posexplode("_a").alias("_pos", "_r"))
+                 F.posexplode(F.coalesce("_a", F.array(F.lit(None).cast("string")))).alias("_pos", "_e"))
+    e = p.withColumn("_r", reading_record(F.col("_e")))
     return e.select("payload_id", "sensor_id",
                     F.when(~F.col("parse_error"), F.col("_pos") + 1).cast("int").alias("position"),
                     F.col("_r.createdAt").alias("created_at_text"),
@@ -133,13 +143,29 @@ def clean_reading_records(records: DataFrame) -> DataFrame:
 
 
 def request_success(payloads: DataFrame) -> DataFrame:
-    """``payload_id`` with ``success``: status 200 and a body that is a JSON array."""
-    ok = ((F.col("http_status") == 200) & F.col("body").isNotNull()
-          & looks_like_array(F.col("body"))
-          & F.from_json(F.col("body"), READING_RECORDS).isNotNull())
+    """The requests with ``success``: status 200 and a body that is a JSON array."""
+    ok = (F.col("http_status") == 200) & reading_elements(F.col("body")).isNotNull()
     return payloads.select("*", F.coalesce(ok, F.lit(False)).alias("success"))
 
 
+def request_results(payloads: DataFrame) -> DataFrame:
+    """The requests with ``success``, ``points_fetched`` and ``last_timestamp_in_chunk``.
+
+    Each body is parsed once, in the row that holds it. Accepted readings count, repeats too;
+    a failed request has none.
+    """
+    def accepted_instant(element: Column) -> Column:
+        record = reading_record(element)
+        return F.when(parse_reading_value(record["value"]).isNotNull(), parse_iso_instant(record["createdAt"]))
+
+    elements = F.when(F.col("http_status") == 200, reading_elements(F.col("body")))
+    instants = F.filter(F.transform("_elements", accepted_instant), lambda t: t.isNotNull())
+    parsed = payloads.withColumn("_elements", elements).withColumn("_instants", instants)
+    return parsed.select(*payloads.columns, F.col("_elements").isNotNull().alias("success"),
+                         F.coalesce(F.size("_instants"), F.lit(0)).cast("long").alias("points_fetched"),
+                         F.array_max("_instants").alias("last_timestamp_in_chunk"))
+
+
 # ---------------------------------------------------------------- stations
 
 def scan_station_documents(payloads: DataFrame) -> DataFrame:

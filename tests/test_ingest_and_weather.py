@@ -198,3 +198,19 @@ def test_numbers_keep_their_digits(spark):
     rows = spark.createDataFrame([(1, "s", body)], "payload_id long, sensor_id string, body string")
     got = P.scan_reading_payloads(rows).orderBy("position").collect()
     assert [r.value_text for r in got] == ["-0.60", "100.00", "1,5", None]
+
+
+def test_only_whole_json_arrays_count_and_odd_elements_keep_their_place(spark):
+    good = '{"createdAt":"2024-01-01T00:00:00Z","value":1.50}'
+    bodies = [f'[{good},5,null,"text",[{good}]]', f"[{good}],[{good}]", "[{'value':1}]", f"[{good}]]",
+              '[{"value":NaN}]', f" [ {good} , {good} ]\n", f"[{good},]", ""]
+    p = _payloads(spark, bodies)
+    scan = P.scan_reading_payloads(p).orderBy("payload_id", "position").collect()
+    assert [(r["payload_id"], r["position"], r["value_text"]) for r in scan if not r["parse_error"]] == [
+        (1, 1, "1.50"), (1, 2, None), (1, 3, None), (1, 4, None), (1, 5, None), (6, 1, "1.50"), (6, 2, "1.50")]
+    assert [r["payload_id"] for r in scan if r["parse_error"]] == [2, 3, 4, 5, 7, 8]
+    results = P.request_results(p).orderBy("payload_id").collect()
+    assert [(r["success"], r["points_fetched"]) for r in results] == [
+        (True, 1), (False, 0), (False, 0), (False, 0), (False, 0), (True, 2), (False, 0), (False, 0)]
+    assert results[0]["last_timestamp_in_chunk"] == datetime(2024, 1, 1)
+    assert results[1]["last_timestamp_in_chunk"] is None
