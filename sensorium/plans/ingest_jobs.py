@@ -6,6 +6,7 @@ functions perform the load and write its outputs under a caller-given folder.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from sensorium.operators import ingest as Ig
 from sensorium.plans.common import AS_OF, tables
 from sensorium.sources import payloads as P
 from sensorium.sources import sinks
-from sensorium.session import checkpoint_dir
+from sensorium.session import checkpoint_dir, kept
 from sensorium.sources.tables import SCHEMAS
 
 INITIAL_FETCH_DAYS = 365
@@ -118,11 +119,22 @@ def stored_readings(spark: SparkSession, base: str, store: str | None) -> DataFr
     return m
 
 
+def _append_unseen(rows: DataFrame, path: str) -> None:
+    """Append the rows of responses (``payload_id``) that the table at ``path`` lacks."""
+    try:
+        seen = rows.sparkSession.read.parquet(path).select("payload_id").distinct()
+        rows = rows.join(seen, "payload_id", "left_anti").select(*rows.columns)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+    kept(rows, "unseen").write.mode("append").parquet(path)
+
+
 def run_reading_ingest(spark: SparkSession, base: str, store: str) -> dict[str, str]:
     """Perform a load: append new readings, quarantine rejects, report slices, move cursors.
 
     Outputs under ``store``: ``measurements`` (appended, partitioned by date),
-    ``quarantine`` and ``chunk_reports`` (appended per run) and a new
+    ``quarantine`` and ``chunk_reports`` (each response once) and a new
     ``stations`` snapshot written last. Running it again on the same input
     appends nothing, because appended readings count as stored.
     """
@@ -140,9 +152,9 @@ def run_reading_ingest(spark: SparkSession, base: str, store: str) -> dict[str,
     sinks.append_readings(fresh, f"{store}/measurements")
     rejects = (records.where(F.col("reason").isNotNull()).drop("http_status")
                .withColumn("loaded_at", F.current_timestamp()))
-    rejects.write.mode("append").parquet(f"{store}/quarantine")
-    chunk_report_of(t.reading_payloads).withColumn("loaded_at", F.current_timestamp()) \
-        .write.mode("append").parquet(f"{store}/chunk_reports")
+    _append_unseen(rejects, f"{store}/quarantine")
+    _append_unseen(chunk_report_of(t.reading_payloads).withColumn("loaded_at", F.current_timestamp()),
+                   f"{store}/chunk_reports")
     cur = Ig.advance_cursors(t.stations, Ig.request_slices(P.request_success(t.reading_payloads)))
     st = (t.stations.join(cur.select("box_id", "new_cursor"), "box_id", "left")
           .withColumn("last_data_fetched", F.col("new_cursor")).drop("new_cursor"))

@@ -57,22 +57,19 @@ def run_scheduled_ingest(spark: SparkSession, base: str, store: str, station_pay
     records = kept.write("records", P.clean_reading_records(P.scan_reading_payloads(landed)))
     kept.write("quarantine", records.where("reason is not null"))
     accepted = records.where("reason is null")
-    found = accepted.groupBy("payload_id").agg(F.count(F.lit(1)).alias("points_fetched"), F.max(TS).alias("last_timestamp_in_chunk"))
-    requests = kept.write("requests", P.request_success(landed).select(
-        "payload_id", "box_id", "sensor_id", "chunk_from", "chunk_to", "success").join(found, "payload_id", "left").withColumns({
-            "points_fetched": F.when(F.col("success"), F.coalesce("points_fetched", F.lit(0))).otherwise(F.lit(0)),
-            "last_timestamp_in_chunk": F.when(F.col("success"), F.col("last_timestamp_in_chunk"))}))
+    requests = kept.write("requests", P.request_results(landed).select(
+        "payload_id", "box_id", "sensor_id", "chunk_from", "chunk_to", "success", "points_fetched", "last_timestamp_in_chunk"))
 
     usable = accepted.join(requests.where("success").select("payload_id", "box_id"), "payload_id")
-    stored = t.measurements.select("sensor_id", "value", TS)
-    before = kept.read("readings", stored).select("sensor_id", "value", TS)
+    stored = t.measurements.select("id", "sensor_id", "value", TS)
+    before = kept.read("readings", stored).select("id", "sensor_id", "value", TS)
     fresh = Ig.new_readings(usable, stored.unionByName(before))
     boxes = usable.groupBy("sensor_id", TS).agg(F.collect_set("box_id").alias("box_ids"))
     readings = kept.write("readings", fresh.join(boxes, ["sensor_id", TS], "left"))
 
     # The first load also rolls up the readings from before it; later ones only their own.
     rolled = readings.select("sensor_id", "value", TS)
-    kept.write("rollups", materialize_all(rolled if kept.last() else stored.unionByName(rolled)))
+    kept.write("rollups", materialize_all(rolled if kept.last() else stored.select("sensor_id", "value", TS).unionByName(rolled)))
 
     known = kept.newest("stations")
     new = stations.where("is_new").select("box_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "sensorium", master: str | None = None,
@@ -69,5 +69,16 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{_token()}"
 
 
+def kept(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to a fresh scratch folder and read them again.
+
+    Later steps neither repeat the work nor lose it with an executor, and Spark knows the
+    size of the result when it plans joins.
+    """
+    path = scratch_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _token() -> str:
     return uuid.uuid4().hex[:12]

@@ -162,7 +162,7 @@ def request_results(payloads: DataFrame) -> DataFrame:
     instants = F.filter(F.transform("_elements", accepted_instant), lambda t: t.isNotNull())
     parsed = payloads.withColumn("_elements", elements).withColumn("_instants", instants)
     return parsed.select(*payloads.columns, F.col("_elements").isNotNull().alias("success"),
-                         F.coalesce(F.size("_instants"), F.lit(0)).cast("long").alias("points_fetched"),
+                         F.coalesce(F.array_size("_instants"), F.lit(0)).cast("long").alias("points_fetched"),
                          F.array_max("_instants").alias("last_timestamp_in_chunk"))
 
 

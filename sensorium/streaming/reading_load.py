@@ -4,9 +4,8 @@ Every micro-batch applies the batch load's rules: parse, validate, keep the
 lowest value per ``(sensor_id, instant)``, drop readings already stored,
 quarantine rejects and append the rest to the readings table, partitioned by
 date. A reading that an earlier batch appended is appended again only with a
-lower value; :func:`appended_readings` returns the lowest. Reading ids are derived from the key, so
-a batch replayed after a failure appends nothing twice and assigns the same
-ids.
+lower value and the same id; :func:`appended_readings` returns the lowest. So a batch replayed
+after a failure appends nothing twice. New readings are numbered after all earlier ones.
 """
 
 from __future__ import annotations
@@ -14,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorium.operators.ingest import new_readings
+from sensorium.operators.ingest import last_id, numbered, unknown_readings
 from sensorium.sources import payloads as P
 from sensorium.sources.tables import SCHEMAS
 
+TS = "measurement_timestamp"
 READING_COLUMNS = [f.name for f in SCHEMAS["measurements"].fields]
 
 
@@ -32,6 +32,8 @@ def _appended(spark: SparkSession, path: str, with_date: bool = False) -> DataFr
 
 def batch_loader(stored: DataFrame, out: str, quarantine: str):
     """A ``foreachBatch`` function performing one increment of the load."""
+    highest_stored = last_id(stored)
+
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         payloads = batch.where(F.col("http_status") == 200)
@@ -39,15 +41,19 @@ def batch_loader(stored: DataFrame, out: str, quarantine: str):
         try:
             accepted = records.where(F.col("reason").isNull()).select(
                 "sensor_id", "value", "measurement_timestamp")
-            fresh = new_readings(accepted, stored)
+            fresh = unknown_readings(accepted, stored)
             earlier = _appended(spark, out, with_date=True)
+            lower, highest = None, highest_stored
             if earlier is not None:
                 # Only a lower value than the one appended before is news.
-                fresh = fresh.withColumn("date", F.to_date("measurement_timestamp"))
-                known = (earlier.join(fresh.select("date").distinct(), "date", "left_semi")
-                         .groupBy("sensor_id", "measurement_timestamp").agg(F.min("value").alias("_lowest")))
-                fresh = (fresh.join(known, ["sensor_id", "measurement_timestamp"], "left")
-                         .where("_lowest IS NULL OR value < _lowest").select(*READING_COLUMNS))
+                days = fresh.select(F.to_date(TS).alias("date")).distinct()
+                known = (earlier.join(days, "date", "left_semi").groupBy("sensor_id", TS)
+                         .agg(F.min("value").alias("_lowest"), F.min("id").alias("id")))
+                lower = fresh.join(known, ["sensor_id", TS]).where("value < _lowest").select(*READING_COLUMNS)
+                fresh = fresh.join(known, ["sensor_id", TS], "left_anti")
+                highest = max(highest, last_id(earlier))
+            fresh = numbered(fresh, [TS, "sensor_id"], highest).select(*READING_COLUMNS)
+            fresh = fresh if lower is None else fresh.unionByName(lower)
             (fresh.withColumn("date", F.to_date("measurement_timestamp"))
                   .write.mode("append").partitionBy("date").parquet(out))
             (records.where(F.col("reason").isNotNull())
@@ -75,5 +81,5 @@ def appended_readings(spark: SparkSession, out: str) -> DataFrame:
     got = _appended(spark, out)
     if got is None:
         return spark.createDataFrame([], SCHEMAS["measurements"])
-    lowest = got.groupBy("id", "sensor_id", "measurement_timestamp").agg(F.min("value").alias("value"))
+    lowest = got.groupBy("id", "sensor_id", TS).agg(F.min("value").alias("value"))
     return lowest.select(*READING_COLUMNS)

@@ -72,7 +72,7 @@ def test_new_readings_are_idempotent(spark):
     fresh = Ig.new_readings(accepted, stored)
     rows = fresh.collect()
     assert [(r["value"], r["measurement_timestamp"]) for r in rows] == [(2.0, datetime(2024, 1, 1, 1))]
-    assert rows[0]["id"] >= Ig.ID_BASE
+    assert rows[0]["id"] == 8
     again = Ig.new_readings(accepted, stored.unionByName(fresh))
     assert again.count() == 0
     assert Ig.new_readings(accepted, stored).first()["id"] == rows[0]["id"]
@@ -214,3 +214,11 @@ def test_only_whole_json_arrays_count_and_odd_elements_keep_their_place(spark):
         (True, 1), (False, 0), (False, 0), (False, 0), (False, 0), (True, 2), (False, 0), (False, 0)]
     assert results[0]["last_timestamp_in_chunk"] == datetime(2024, 1, 1)
     assert results[1]["last_timestamp_in_chunk"] is None
+
+
+def test_numbers_follow_the_order_whatever_the_partitions(spark):
+    rows = spark.range(1000).selectExpr("(id * 7919) % 1000 as key")
+    for parts in (1, 7):
+        found = Ig.numbered(rows.repartition(parts), ["key"], 41).collect()
+        assert sorted((r["key"], r["id"]) for r in found) == [(key, key + 42) for key in range(1000)]
+    assert Ig.numbered(rows.where("key < 0"), ["key"], 41).count() == 0

@@ -114,9 +114,8 @@ def test_grid_search_choice_and_cv_laws(spark, sf001):
 
 def test_reading_ingest_matches_duckdb_apart_from_ids(spark, sf01):
     """The appended readings equal a DuckDB statement built from the cleaning statement;
-    ids are hash-derived, so they are checked for range and uniqueness instead."""
+    ids continue the stored ones without a hole."""
     from conftest import duckdb_rows
-    from sensorium.operators.ingest import ID_BASE
     from sensorium.plans import ingest_jobs
     from sensorium.plans.common import expected_sql
     clean = expected_sql("measurement_clean")
@@ -133,8 +132,8 @@ def test_reading_ingest_matches_duckdb_apart_from_ids(spark, sf01):
     got = ingest_jobs.reading_ingest(spark, sf01).collect()
     assert sorted((r["sensor_id"], r["measurement_timestamp"], r["value"]) for r in got) == sorted(
         (s, t.replace(tzinfo=None) if t.tzinfo else t, v) for s, t, v in expected)
-    ids = [r["id"] for r in got]
-    assert len(set(ids)) == len(ids) and min(ids) >= ID_BASE
+    last = tables(spark, sf01).measurements.agg(F.max("id")).first()[0]
+    assert sorted(r["id"] for r in got) == list(range(last + 1, last + 1 + len(got)))
 
 
 def test_exogenous_join_is_a_left_join_on_station_and_hour(spark, sf01):

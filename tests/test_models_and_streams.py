@@ -106,7 +106,9 @@ def test_stream_load_matches_batch_load_across_restart(spark, sf01, scratch):
     got = reading_load.appended_readings(spark, out).select("id", "sensor_id", "value", "measurement_timestamp")
     expect = ingest_jobs.reading_ingest(spark, sf01)
     assert got.count() == expect.count() > 0
-    assert got.exceptAll(expect).count() == 0
+    assert got.drop("id").exceptAll(expect.drop("id")).count() == 0
+    # Both number their readings after the stored ones without a hole, the stream batch by batch.
+    assert got.select("id").exceptAll(expect.select("id")).count() == 0
 
 
 def test_a_lower_value_in_a_later_batch_wins(spark, sf001, scratch):
@@ -131,6 +133,10 @@ def test_batch_load_rerun_appends_nothing(spark, sf001, scratch):
     n1 = spark.read.parquet(first["measurements"]).count()
     ingest_jobs.run_reading_ingest(spark, sf001, store)
     n2 = spark.read.parquet(first["measurements"]).count()
+    reports = spark.read.parquet(first["chunk_reports"])
+    assert reports.count() == reports.select("payload_id").distinct().count() > 0
+    quarantine = spark.read.parquet(first["quarantine"])
+    assert quarantine.count() == quarantine.select("payload_id", "position").distinct().count()
     assert n1 > 0 and n1 == n2
     cur = spark.read.parquet(first["stations"])
     old = read_table(spark, sf001, "stations")

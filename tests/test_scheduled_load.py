@@ -17,8 +17,10 @@ def rows(df, *drop):
 
 
 def state(spark, store):
+    """All tables of a store; readings apart from their ids, which follow the order of loading."""
     kept = RunStore(spark, store)
-    return ([rows(kept.read(t).drop("box_ids")) for t in STATE] + [rows(J.load_summary(spark, store)), rows(J.current_rollups(spark, store))])
+    ids = sorted(r["id"] for r in kept.read("readings").select("id").collect())
+    return ([rows(kept.read(t).drop("box_ids", "id")) for t in STATE] + [ids] + [rows(J.load_summary(spark, store)), rows(J.current_rollups(spark, store))])
 
 
 def test_loads_continue_from_the_last_complete_one(spark, sf001, tmp_path):
