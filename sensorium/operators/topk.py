@@ -9,7 +9,9 @@ busy sensor into one task. Instead the rank is split in two parts:
 
 Only hours whose newer-hours count is below the page end are kept before the
 second window, so the raw data is sorted only where it can reach the page.
-Identical stored rows are removed first with a map-side partial aggregate.
+
+A first pass finds for each sensor a day that its page cannot reach beyond, from the times
+alone; the second one reads only newer readings and removes identical stored rows among them.
 """
 
 from __future__ import annotations
@@ -18,17 +20,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorium.functions.timeutil import hour_floor
+from sensorium.session import kept
 
 TS = "measurement_timestamp"
 
 
+def recent_enough(measurements: DataFrame, n: int) -> DataFrame:
+    """The readings from each sensor's day on that has at least n different readings from it on.
+
+    Different minutes with a reading are counted, in a bitmap per sensor and day that every task
+    combines before the shuffle. Copies cannot raise that count, so no page row is lost; sensors
+    with fewer readings keep all. The earliest such day bounds the scan.
+    """
+    minute = F.hour(TS) * 60 + F.minute(TS) + 1
+    days = measurements.groupBy("sensor_id", F.to_date(TS).alias("_day")).agg(
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(minute))).alias("_minutes"))
+    newest_first = (Window.partitionBy("sensor_id").orderBy(F.col("_day").desc())
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    enough = F.when(F.sum("_minutes").over(newest_first) >= n, F.col("_day"))
+    firsts = kept(days.select("sensor_id", "_day", enough.alias("_enough")).groupBy("sensor_id").agg(
+        F.coalesce(F.max("_enough"), F.min("_day")).cast("timestamp").alias("_first")), "first-days")
+    earliest = firsts.agg(F.min(F.unix_micros("_first"))).first()[0]
+    recent = measurements.where(F.col(TS) >= F.timestamp_micros(F.lit(earliest).cast("long")))
+    return recent.join(firsts, "sensor_id").where(F.col(TS) >= F.col("_first")).drop("_first")
+
+
 def newest_per_sensor(measurements: DataFrame, n: int, dedupe: bool = True) -> DataFrame:
     """Rows of each sensor with rank 1..n, newest first (ties: larger id first).
 
     Returns the reading columns plus ``rank`` (bigint). With ``dedupe`` identical
     stored rows count once.
     """
-    r = measurements.select("id", "sensor_id", "value", TS)
+    r = recent_enough(measurements.select("id", "sensor_id", "value", TS), n)
     if dedupe:
         # A map-side partial aggregate collapses copies before the shuffle.
         r = r.dropDuplicates(["sensor_id", "id", "value", TS])
