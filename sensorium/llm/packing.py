@@ -41,6 +41,8 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|"
            r"\s+(?!\S)|\s+")
 
 _LOOSE_SPACE = re.compile(r" (?:\s|$)")
+# White space as the split pattern sees it, in runs that would exhaust its backtracking.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{50000,}")
 _encoders: dict[str, "Encoder"] = {}
 
 
@@ -49,18 +51,28 @@ class Encoder(dict):
 
     The byte-level pattern always starts a token at a space before a visible character, so
     a text's ids are those of its space-separated chunks in order. Frequent chunks are
-    kept (at most CACHED_CHUNKS); a text with other runs of spaces is encoded whole.
+    kept (at most CACHED_CHUNKS); a text with other runs of spaces is encoded whole. A run of
+    white space is one piece of the pattern, but for its last character where more text
+    follows; very long runs are cut out as such pieces.
     """
 
     def __init__(self, path: str):
         super().__init__()
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN,
-                                          mergeable_ranks=ranks, special_tokens={})
+        name = os.path.basename(path)
+        self.encoding = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.unsplit = tiktoken.Encoding(name, pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
 
     def whole(self, text: str) -> bytes:
-        return array("I", self.encoding.encode_ordinary(text)).tobytes()
+        ids, done = array("I"), 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            ids.extend(self.encoding.encode_ordinary(text[done:run.start()]))
+            ids.extend(self.unsplit.encode_ordinary(text[run.start():end]))
+            done = end
+        ids.extend(self.encoding.encode_ordinary(text[done:]))
+        return ids.tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
         ids = self.whole(" " + chunk)

@@ -75,3 +75,10 @@ def test_documents_round_trip(spark):
         own.sort()
         assert own[0][0] == 0 and all(a + n == b for (a, n), (b, _) in zip(own, own[1:]))
     assert p.pack_documents(df.limit(0), PATH).collect() == []
+
+
+@pytest.mark.parametrize("space", [" ", "\n", " "])
+def test_millions_of_blanks_keep_their_ids(space):
+    reference = reference_ids()
+    for text in (f"ab{space * 1_600_000}word x", f"ab {space * 1_600_000}", f"x\x1c{space * 60_000}\x1d7"):
+        assert p.encoder(PATH).encode(text) == reference(text)
