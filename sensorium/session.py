@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,8 +67,33 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint location for a job's own outputs."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}-{_token()}"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{_token()}"
+    if _scopes:
+        _scopes[-1].append(path)
+    return path
+
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_scopes: list[list[str]] = []
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the disk that a step of a long job used for itself, once the step's result is written.
+
+    Scratch folders named inside the block are removed at its end, and Spark drops the shuffle
+    files of every query inside it as soon as that query has ended.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    _scopes.append([])
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for name in _scopes.pop():
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def kept(rows: DataFrame, name: str) -> DataFrame:
