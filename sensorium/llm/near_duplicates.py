@@ -209,7 +209,9 @@ def near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataF
             .where("hub < last").select("key", "hub"))
     proposed = connected_components(
         banded.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    members = proposed.checkpoint()
+    # Read from a file, its size is known: where it is small, only members' texts are shuffled.
+    proposed.write.parquet(f"{at}/members")
+    members = spark.read.parquet(f"{at}/members")
     full = (texts.join(members.select(F.col("node").alias("doc_id")), "doc_id")
             .dropDuplicates(["doc_id"]).select("doc_id", "text")
             .mapInArrow(_full_sets, "node long, shingles binary"))
