@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.llm import decontaminate, language_id, line_dedup, near_duplicates, packing
-from sensorium.session import scratch_dir
+from sensorium.session import scratch_dir, scratch_scope
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +41,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     (docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row"))
      .write.parquet(f"{folder}/rows"))
     rows = spark.read.parquet(f"{folder}/rows")
-    (near_duplicates.near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
-     .where("n_shingles > 0").select(F.col("doc_id").alias("key"), "component_id")
-     .join(rows.select("key", F.col("row.doc_id").alias("id")), "key").write.parquet(f"{folder}/members"))
+    with scratch_scope(spark):
+        (near_duplicates.near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
+         .where("n_shingles > 0").select(F.col("doc_id").alias("key"), "component_id")
+         .join(rows.select("key", F.col("row.doc_id").alias("id")), "key").write.parquet(f"{folder}/members"))
     members = spark.read.parquet(f"{folder}/members")
     firsts = members.groupBy("component_id").agg(F.min(F.struct("id", "key")).alias("first"))
     copies = members.join(firsts, "component_id").where("key <> first.key").select("key")
@@ -79,10 +80,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder; the packed sequences."""
+    """Apply all stages to the documents of a folder; the packed sequences.
+
+    What a stage stores for itself is removed once its output is written.
+    """
     folder = scratch_dir(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
