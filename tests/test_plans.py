@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from sensorium.plans import explore_jobs, feature_jobs, forecast_jobs, rollup_jobs, series_jobs
+from sensorium.plans import explore_jobs, feature_jobs, forecast_jobs, ingest_jobs, rollup_jobs, series_jobs
 
 
 def plan(df) -> str:
@@ -42,3 +42,12 @@ def test_copies_collapse_before_the_shuffle(spark, sf001):
     raw = exchanges[-1]
     assert "measurement_timestamp" in lines[raw]
     assert "partial_min" in lines[raw + 1]
+
+
+@pytest.mark.parametrize("job", [ingest_jobs.measurement_clean], ids=lambda j: j.__name__)
+def test_reading_records_carry_no_copy_of_their_body(spark, sf001, job):
+    """What a body's elements repeat is its ids; its text or parsed array would cost memory by its square."""
+    p = plan(job(spark, sf001))
+    generate = next(line for line in p.splitlines() if "Generate posexplode" in line)
+    repeated = generate.rsplit(", false, [_pos", 1)[0].rsplit(", [", 1)[1]
+    assert {c.split("#")[0] for c in repeated.rstrip("]").split(", ")} <= {"payload_id", "sensor_id"}
