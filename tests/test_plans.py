@@ -44,7 +44,8 @@ def test_copies_collapse_before_the_shuffle(spark, sf001):
     assert "partial_min" in lines[raw + 1]
 
 
-@pytest.mark.parametrize("job", [ingest_jobs.measurement_clean, ingest_jobs.measurement_scan], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [ingest_jobs.measurement_scan, ingest_jobs.measurement_clean,
+                                 ingest_jobs.normalize_timestamps], ids=lambda j: j.__name__)
 def test_reading_records_carry_no_copy_of_their_body(spark, sf001, job):
     """What a body's elements repeat is its ids; its text or parsed array would cost memory by its square."""
     p = plan(job(spark, sf001))
