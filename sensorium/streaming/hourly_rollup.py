@@ -19,18 +19,28 @@ from sensorium.operators.readings import TS, is_finite
 HOUR = ["sensor_id", "bucket"]
 
 
+def touched_hours(log: DataFrame, batch_id: int) -> DataFrame:
+    """The sensor hours that a batch has readings in, from all readings that the log has for them.
+
+    The date stays among the keys, so an hour's readings are shuffled once for all steps.
+    """
+    hour = ["date", *HOUR]
+    log = log.withColumn("bucket", hour_floor(F.col(TS)))
+    touched = log.where(F.col("batch_id") == batch_id).select(*hour).distinct()
+    known = log.join(touched, hour, "left_semi").groupBy(*hour, TS).agg(F.min("value").alias("value"))
+    return (known.groupBy(*hour).agg(F.avg("value").alias("average_value"), F.count(F.lit(1)).alias("reading_count"))
+            .drop("date"))
+
+
 def batch_writer(path: str):
     """A ``foreachBatch`` function that logs a batch under ``path`` and refreshes its hours."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, number = batch.sparkSession, F.lit(batch_id).cast("long").alias("batch_id")
         (batch.where(is_finite(F.col("value"))).groupBy("sensor_id", TS).agg(F.min("value").alias("value"))
-         .select("*", hour_floor(F.col(TS)).alias("bucket"), number, F.to_date(TS).alias("date"))
-         .hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(f"{path}/readings"))
-        log = spark.read.parquet(f"{path}/readings")
-        touched = log.where(F.col("batch_id") == batch_id).select("date", *HOUR).distinct()
-        known = log.join(touched, ["date", *HOUR], "left_semi").groupBy(*HOUR, TS).agg(F.min("value").alias("value"))
-        (known.groupBy(*HOUR).agg(F.avg("value").alias("average_value"), F.count(F.lit(1)).alias("reading_count"))
-         .select("*", number).write.mode("append").parquet(f"{path}/hours"))
+         .withColumn("date", F.to_date(TS)).hint("rebalance", "date").select("*", number)
+         .write.mode("append").partitionBy("date").parquet(f"{path}/readings"))
+        hours = touched_hours(spark.read.parquet(f"{path}/readings"), batch_id)
+        hours.select("*", number).write.mode("append").parquet(f"{path}/hours")
     return write
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from sensorium.plans import explore_jobs, feature_jobs, forecast_jobs, ingest_jobs, rollup_jobs, series_jobs
+from sensorium.streaming import hourly_rollup
 
 
 def plan(df) -> str:
@@ -52,3 +53,16 @@ def test_reading_records_carry_no_copy_of_their_body(spark, sf001, job):
     generate = next(line for line in p.splitlines() if "Generate posexplode" in line)
     repeated = generate.rsplit(", false, [_pos", 1)[0].rsplit(", [", 1)[1]
     assert {c.split("#")[0] for c in repeated.rstrip("]").split(", ")} <= {"payload_id", "sensor_id"}
+
+
+def test_a_stream_batch_shuffles_its_logged_readings_once(spark, tmp_path):
+    log = spark.createDataFrame([], "sensor_id string, measurement_timestamp timestamp, value double, "
+                                    "batch_id long, date date")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        log.write.mode("append").parquet(f"{tmp_path}/log")
+        p = plan(hourly_rollup.touched_hours(spark.read.parquet(f"{tmp_path}/log"), 0))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert p.count("Exchange hashpartitioning") == 2
