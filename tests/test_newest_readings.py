@@ -21,6 +21,7 @@ def test_page_reads_only_recent_days_and_counts_copies_once(spark, tmp_path):
         expected += [(sensor, rank, id_) for rank, (_, id_) in enumerate(own, 1)]
     assert sorted((r["sensor_id"], r["rank"], r["id"]) for r in page.collect()) == expected
     assert "GreaterThanOrEqual(measurement_timestamp,2024-04-0" in plan(page)
+    assert "hashpartitioning(_sensor" in plan(page) and "hashpartitioning(sensor_id" not in plan(page)
 
 
 def test_no_readings_give_no_page(spark):
