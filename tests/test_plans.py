@@ -66,3 +66,8 @@ def test_a_stream_batch_shuffles_its_logged_readings_once(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert p.count("Exchange hashpartitioning") == 2
+
+
+def test_a_refresh_shuffles_no_stored_rollups_of_untouched_buckets(spark, sf001):
+    p = plan(rollup_jobs.rollup_refresh(spark, sf001))
+    assert any("BroadcastHashJoin [rollup" in line and "LeftAnti" in line for line in p.splitlines())
