@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import itertools
-import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from sensorium.operators import readings as R
 EARTH_RADIUS_KM = 6371.0
 CELSIUS = ("°C", "℃", "C")
 ERROR_VALUE = -999.0
+WEEK_SECONDS = 7 * 86400
+REGION = 4
 
 
 def thermometers(sensors: DataFrame, stations: DataFrame, sites: DataFrame) -> DataFrame:
@@ -78,20 +81,71 @@ def nearby_places(places: DataFrame, within_km: float) -> DataFrame:
             .where(F.col("distance_km") <= within_km).select("box_id", "neighbour", "distance_km"))
 
 
+def _weeks_with_neighbours(hourly: DataFrame, places: DataFrame, within_km: float) -> DataFrame:
+    """The hourly values as one row per thermometer, week and region in which they are needed.
+
+    Stations are sorted into regions a few times as wide as the distance. A region gets its own
+    thermometers, with the stations near them, and those of other regions that are near one of its own.
+    """
+    width = F.lit(REGION * within_km)
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    cube = [F.floor(p * EARTH_RADIUS_KM / width) for p in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
+    regions = places.groupBy("box_id").agg(F.min(F.array(*cube)).alias("region"))
+    near = nearby_places(places, within_km).join(regions, "box_id")
+    own = near.groupBy("region", "box_id").agg(F.collect_set(F.xxhash64("neighbour")).alias("neighbours"))
+    others = near.select("region", F.col("neighbour").alias("box_id")).distinct()
+    members = others.join(own, ["region", "box_id"], "full")
+    hour = F.col("time_bucket").cast("long")
+    weeks = (hourly.groupBy("sensor_id", F.floor(hour / WEEK_SECONDS).alias("week"))
+             .agg(F.collect_list(F.struct(hour.alias("hour"), F.col("mean").alias("value"))).alias("series")))
+    return (weeks.join(places.select("sensor_id", "box_id"), "sensor_id").join(members, "box_id")
+            .select("region", "week", "sensor_id", F.xxhash64("box_id").alias("box"), "neighbours", "series"))
+
+
+def _medians_of_others(rows: pa.Table) -> pa.Table:
+    """Each hourly value of a region's thermometers in a week, with the median of the stations near it."""
+    series = rows["series"].combine_chunks()
+    row = np.repeat(np.arange(len(rows)), series.value_lengths().to_numpy())
+    hour, value = (column.to_numpy() for column in series.flatten().flatten())
+    hours, at = np.unique(hour, return_inverse=True)
+    box = rows["box"].to_numpy()
+    boxes, number = np.unique(box, return_inverse=True)
+    order = np.lexsort((value, at))
+    ordered_at, ordered_value, ordered_box = at[order], value[order], number[row[order]]
+    others, known = np.zeros(len(value)), np.zeros(len(value), bool)
+    neighbours = rows["neighbours"].combine_chunks()
+    own = np.flatnonzero(neighbours.is_valid().to_numpy(zero_copy_only=False))
+    ends = np.searchsorted(row, np.arange(len(rows) + 1))
+    medians: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for i in own:
+        if box[i] not in medians:
+            near = np.isin(boxes, neighbours[i].values.to_numpy())
+            found = np.flatnonzero(near[ordered_box])
+            n = np.bincount(ordered_at[found], minlength=len(hours))
+            first, some = np.cumsum(n) - n, n > 0
+            middle = np.zeros(len(hours))
+            for half in ((n - 1) // 2, n // 2):
+                middle[some] += 0.5 * ordered_value[found[(first + half)[some]]]
+            medians[box[i]] = middle, some
+        mine = slice(ends[i], ends[i + 1])
+        others[mine], known[mine] = (m[at[mine]] for m in medians[box[i]])
+    return pa.table({"sensor_id": rows["sensor_id"].take(pa.array(row[known])), "hour": hour[known],
+                     "value": value[known], "others": others[known]})
+
+
 def neighbour_differences(measurements: DataFrame, places: DataFrame, within_km: float) -> DataFrame:
     """Each thermometer's hourly value less the median of all thermometers at nearby stations.
 
     Returns sensor_id, time_bucket, value, others and difference for the hours in which a
-    neighbour has a value too. The median is taken once for each station and hour.
+    neighbour has a value too. Hourly values meet by region and week, so they are not copied
+    for every pair of stations; the median is taken once for each station and hour.
     """
-    hourly = (R.bucket_stats(temperatures(measurements), prefiltered=True)
-              .select("sensor_id", "time_bucket", F.col("mean").alias("value"))
-              .join(places.select("sensor_id", "box_id"), "sensor_id"))
-    others = (hourly.select(F.col("box_id").alias("neighbour"), "time_bucket", F.col("value").alias("other"))
-              .join(nearby_places(places, within_km), "neighbour")
-              .groupBy("box_id", "time_bucket").agg(F.median("other").alias("others")))
-    return (hourly.join(others, ["box_id", "time_bucket"])
-            .select("sensor_id", "time_bucket", "value", "others", (F.col("value") - F.col("others")).alias("difference")))
+    readings = temperatures(measurements).join(places.select("sensor_id"), "sensor_id", "left_semi")
+    rows = _weeks_with_neighbours(R.bucket_stats(readings, prefiltered=True), places, within_km)
+    return (rows.groupBy("region", "week")
+            .applyInArrow(_medians_of_others, "sensor_id string, hour long, value double, others double")
+            .select("sensor_id", F.timestamp_seconds("hour").alias("time_bucket"), "value", "others",
+                    (F.col("value") - F.col("others")).alias("difference")))
 
 
 def monthly_bias(differences: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import statistics
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -46,6 +47,31 @@ def test_nearby_places_equal_all_pairs(spark):
         assert {("east", "west"), ("pole", "pole2"), ("east", "same")} <= got
 
 
+def test_differences_from_neighbours_equal_all_pairs_without_copying_values_for_each(spark):
+    rng = random.Random(3)
+    boxes = {f"b{i}": (rng.uniform(50, 53), rng.uniform(5, 25)) for i in range(40)}
+    places = [(f"s{i}", f"b{i % 40}", *boxes[f"b{i % 40}"], "UTC") for i in range(45)] + [("nowhere", "x", None, 1.0, "UTC")]
+    start = datetime(2024, 1, 6, tzinfo=timezone.utc)
+    values = {(s, h): rng.uniform(-9, 9) for s, *_ in places for h in range(60) if rng.random() < 0.7}
+    readings = spark.createDataFrame([(s, v, start + timedelta(hours=h)) for (s, h), v in values.items()],
+                                     "sensor_id string, value double, measurement_timestamp timestamp")
+    df = spark.createDataFrame(places, "sensor_id string, box_id string, latitude double, longitude double, timezone string")
+    near = {}
+    for r in C.nearby_places(df, 250.0).collect():
+        near.setdefault(r.box_id, set()).add(r.neighbour)
+    want = {}
+    for s, box, *_ in places:
+        for h in range(60):
+            others = [values[o, h] for o, b, *_ in places if b in near.get(box, ()) and (o, h) in values]
+            if (s, h) in values and others:
+                want[s, start + timedelta(hours=h)] = values[s, h] - statistics.median(others)
+    found = C.neighbour_differences(readings, df, 250.0)
+    got = {(r.sensor_id, r.time_bucket.astimezone(timezone.utc)): r.difference for r in found.collect()}
+    assert got.keys() == want.keys() and all(math.isclose(got[k], want[k], abs_tol=1e-12) for k in want)
+    # No join copies the values for each pair of stations: the readings are scanned once.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("isnan(value") == 1
+
+
 def test_series_requests(spark):
     rows = [("s", float(m), datetime(2024, m, 10, tzinfo=timezone.utc)) for m in (1, 2, 5, 6)]
     readings = spark.createDataFrame(rows, "sensor_id string, value double, measurement_timestamp timestamp")
