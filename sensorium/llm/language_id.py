@@ -32,6 +32,7 @@ LONGEST = 12
 SAMPLE = 1500
 REMEMBERED = 1 << 18
 ROUNDS = 3
+PART = 1000
 UNKNOWN = "und"
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -252,38 +253,42 @@ class WordScores:
         return self.logs[np.searchsorted(self.hashes, hashes)]
 
 
-def predict(documents: DataFrame, languages: list[str], chances: np.ndarray, path: str) -> DataFrame:
+def predict(documents: DataFrame, languages: list[str], chances: np.ndarray, path: str,
+            keep_text: bool = False) -> DataFrame:
     """The most probable language of every text and its posterior probability.
 
-    Keeps all columns of ``documents`` but ``text`` and adds lang_pred and score.
+    Keeps all columns of ``documents``, ``text`` only on request, and adds lang_pred and score.
+    Tasks work on PART rows at a time and hand their texts on as they came, so memory does not
+    grow with copies of whole batches.
     """
     kept = [c for c in documents.columns if c != "text"]
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(languages))
-    shown = documents.select(F.when(has_letter, F.col("text")).alias("text"), *kept)
+    shown = documents.select(has_letter.alias("has_letter"), *kept, "text")
     sent = documents.sparkSession.sparkContext.broadcast((languages, chances))
+    kept += ["text"] * keep_text
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, now = sent.value
         scores = WordScores(pieces(path), now)
-        for batch in batches:
+        for part in (batch.slice(start, PART) for batch in batches for start in range(0, len(batch), PART)):
             best, score = [], []
-            for lo, hi, data, rows in text_slices(batch.column(0)):
+            for lo, hi, data, rows in text_slices(part.columns[-1]):
                 shape = (hi - lo, max(len(names), 1))
                 total = np.zeros(shape)
                 text, lengths, hashes, at, row = distinct_words(data, rows)
-                if len(text):
+                if len(text) and names:
                     logs = scores.of(text, lengths, hashes)
                     for i in range(len(names)):
                         total[:, i] = np.bincount(row, logs[at, i], hi - lo)
                 top = total.max(axis=1, keepdims=True)
                 best.append(total.argmax(axis=1))
                 score.append(1 / np.exp(total - top).sum(axis=1))
-            best, score = np.concatenate(best or [[]]), np.concatenate(score or [[]])
-            null = batch.column(0).is_null().to_numpy(zero_copy_only=False)
+            best, score = np.concatenate(best), np.concatenate(score)
+            known = part.column(0).to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays([
-                *batch.columns[1:],
-                pa.array([UNKNOWN if n else names[int(b)] for b, n in zip(best, null)], pa.string()),
-                pa.array(np.where(null, 0.0, score), pa.float64())],
+                *part.columns[1:len(kept) + 1],
+                pa.array([names[int(b)] if k else UNKNOWN for b, k in zip(best, known)], pa.string()),
+                pa.array(np.where(known, score, 0.0), pa.float64())],
                 names=[*(f"c{i}" for i in range(len(kept))), "lang_pred", "score"])
 
     fields = StructType([StructField(f"c{i}", documents.schema[c].dataType) for i, c in enumerate(kept)])

@@ -63,3 +63,20 @@ def test_held_out_texts_are_recognised(spark):
     none = li.identify_languages(df.withColumn("lang", F.lit(None)), F.expr(HELD), li.vocabulary_path())
     assert {r.lang_pred for r in none.collect()} == {"und"}
     assert li.identify_languages(df.limit(0), F.expr(HELD), li.vocabulary_path()).collect() == []
+
+
+def test_texts_are_handed_on_in_small_parts(spark, monkeypatch):
+    texts = [None if i % 7 == 3 else "4 2" if i % 7 == 5 else f"{'ab' if i % 2 else 'cd'} " * (i % 5 + 1) for i in range(100)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    chances = np.full((len(li.pieces(li.vocabulary_path())), 2), 1e-3)
+    chances[::2, 0] = 1e-2
+
+    def found():
+        rows = li.predict(df, ["aa", "bb"], chances, li.vocabulary_path(), keep_text=True)
+        return sorted((r.doc_id, r.text, r.lang_pred, r.score) for r in rows.collect())
+
+    whole = found()
+    assert [t for _, t, *_ in whole] == texts
+    assert all((p == li.UNKNOWN) == (t in (None, "4 2")) for _, t, p, _ in whole)
+    monkeypatch.setattr(li, "PART", 9)
+    assert found() == whole
