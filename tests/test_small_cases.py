@@ -89,6 +89,24 @@ def test_rolling_anomalies(spark):
     assert S.rolling_anomalies(s, 5).count() == 0
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_long_rolling_frames_equal_plain_ones(spark, monkeypatch, strict):
+    values = [-1, -1, *[1e6 + 7 * math.sin(i) for i in range(200)], -1, *[1e6 + 0.1] * 190, 3.0, 4.0]
+    s = _series(spark, values).withColumn("value", F.when(F.col("value") > 0, F.col("value")))
+    rolled = S.add_rolling(s, strict=strict)
+    # Going through 168 rows for every row is what made long series slow.
+    assert "-168" not in rolled._jdf.queryExecution().optimizedPlan().toString()
+    got = rolled.orderBy("time_bucket").collect()
+    monkeypatch.setattr(S, "BLOCK", 1000)
+    want = S.add_rolling(s, strict=strict).orderBy("time_bucket").collect()
+    assert got[0].asDict().keys() == want[0].asDict().keys()
+    for a, b in zip(got, want, strict=True):
+        assert a[:3] == b[:3]
+        assert [x is None for x in a] == [x is None for x in b]
+        assert [x for x in a[3:] if x is not None] == pytest.approx([x for x in b[3:] if x is not None], rel=1e-9, abs=0)
+    assert got[-2].roll_std_168 == 0
+
+
 def test_distribution_summary(spark):
     d = A.distribution(_series(spark, [1, 2, 3, 4, 10])).first()
     assert d["n"] == 5 and d["mean"] == 4.0 and d["median"] == 3.0
